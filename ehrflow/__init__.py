@@ -8,3 +8,11 @@ package wires them into jobs that take ``(spark, data_dir)``.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions of this package that run inside Spark tasks (Pandas UDF
+# kernels) are shipped by value, so executors need no installed copy.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
