@@ -181,3 +181,63 @@ def mortality_dataset_train_fitted(spark: SparkSession, data_dir: str, out_dir:
     out_dir = out_dir or new_run_dir(spark, "mortality_dataset_train_fitted")
     ds = build_train_fitted_dataset(*_indexed(spark, data_dir), out_dir=out_dir)
     return ds.samples.select("patient_id", "label", "split", "line")
+
+
+# Reference SQL (DuckDB dialect) for the feature stages; tests compare the jobs with it.
+
+_OUTCOMES = """outcomes AS (
+    SELECT patient_id, min(death_date) AS death_date FROM mortality
+    WHERE patient_id IS NOT NULL GROUP BY patient_id)"""
+
+_INDEXED = _OUTCOMES + """,
+dead AS (
+    SELECT e.patient_id, e.event_id, e.value, CAST(1 AS INTEGER) AS label,
+           CAST((o.death_date - 30) - e.event_date AS INTEGER) AS time_difference
+    FROM clinical_events e JOIN outcomes o USING (patient_id)),
+alive_rows AS (
+    SELECT * FROM clinical_events e WHERE NOT EXISTS (SELECT 1 FROM outcomes o WHERE o.patient_id = e.patient_id)),
+alive_index AS (SELECT patient_id, max(event_date) AS index_date FROM alive_rows GROUP BY patient_id),
+alive AS (
+    SELECT a.patient_id, a.event_id, a.value, CAST(0 AS INTEGER) AS label,
+           CAST(i.index_date - a.event_date AS INTEGER) AS time_difference
+    FROM alive_rows a JOIN alive_index i USING (patient_id)),
+window_rows AS (
+    SELECT * FROM (SELECT * FROM dead UNION ALL SELECT * FROM alive)
+    WHERE value IS NOT NULL AND time_difference BETWEEN 0 AND 2000),
+counts AS (SELECT patient_id, event_id, count(*) AS events FROM window_rows GROUP BY patient_id, event_id),
+dictionary AS (
+    SELECT CAST(row_number() OVER (ORDER BY event_id) - 1 AS INTEGER) AS idx, event_id
+    FROM (SELECT DISTINCT event_id FROM window_rows)),
+encoded AS (SELECT c.patient_id, d.idx, CAST(c.events AS DOUBLE) AS value FROM counts c JOIN dictionary d USING (event_id)),
+normalized AS (
+    SELECT e.patient_id, e.idx, e.value / m.max_value AS value
+    FROM encoded e JOIN (SELECT idx, max(value) AS max_value FROM encoded GROUP BY idx) m USING (idx)),
+labels AS (SELECT patient_id, CAST(min(label) AS INTEGER) AS label FROM window_rows GROUP BY patient_id),
+features AS (
+    SELECT patient_id, string_agg(printf('%d:%.6f', idx, floor(value * 1e6 + 0.5) / 1e6), ' ' ORDER BY idx) AS features
+    FROM normalized GROUP BY patient_id),
+samples AS (
+    SELECT f.patient_id, l.label, f.features, CAST(l.label AS VARCHAR) || ' ' || f.features AS line
+    FROM features f JOIN labels l USING (patient_id)),
+split AS (
+    SELECT patient_id, CAST(('0x' || substr(md5('6505:' || patient_id), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 AS u
+    FROM samples)"""
+
+INDEX_DEAD_EVENTS_SQL = "WITH " + _INDEXED + " SELECT * FROM dead"
+INDEX_ALIVE_EVENTS_SQL = "WITH " + _INDEXED + " SELECT * FROM alive"
+OBSERVATION_WINDOW_SQL = "WITH " + _INDEXED + " SELECT * FROM window_rows"
+EVENT_COUNT_FEATURES_SQL = (
+    "WITH " + _INDEXED + " SELECT patient_id, event_id, CAST(events AS BIGINT) AS events FROM counts"
+)
+FEATURE_DICTIONARY_SQL = "WITH " + _INDEXED + " SELECT * FROM dictionary"
+ENCODE_FEATURES_SQL = "WITH " + _INDEXED + " SELECT * FROM encoded"
+MAX_NORMALIZE_SQL = "WITH " + _INDEXED + " SELECT * FROM normalized"
+PATIENT_LABELS_SQL = "WITH " + _INDEXED + " SELECT * FROM labels"
+SVMLIGHT_FEATURES_SQL = "WITH " + _INDEXED + " SELECT * FROM features"
+LABELED_SAMPLES_SQL = "WITH " + _INDEXED + " SELECT * FROM samples"
+TRAIN_TEST_SPLIT_SQL = (
+    "WITH " + _INDEXED + " SELECT patient_id, u, CASE WHEN u <= 0.2 THEN 'test' ELSE 'train' END AS split FROM split"
+)
+MORTALITY_DATASET_SQL = "WITH " + _INDEXED + """
+SELECT s.patient_id, s.label, CASE WHEN p.u <= 0.2 THEN 'test' ELSE 'train' END AS split, s.line
+FROM samples s JOIN split p USING (patient_id)"""
