@@ -143,3 +143,19 @@ def nmf_residual(batches, h: np.ndarray):
         cross = np.sum(val * np.einsum("rk,kr->r", w[rows], h[:, idx]))
         quad = np.einsum("rk,kl,rl->", w, hht, w)
         yield pd.DataFrame({"r": [float(np.sum(val * val) - 2.0 * cross + quad)]})
+
+
+def nmf_step(batches, h: np.ndarray, eps: float):
+    """Update W for every row of a batch and emit the batch's partial W^T V and W^T W.
+
+    Output rows are either updated matrix rows (``member_id`` set) or partial
+    sums (``i``, ``j``, ``x`` set), so one pass serves both.
+    """
+    k, d = h.shape
+    for updated in nmf_update_w(batches, h, eps):
+        if updated.empty:
+            continue
+        rows = updated.assign(i=None, j=None, x=None)
+        for partial in nmf_products(iter([updated]), k, d):
+            sums = partial.assign(member_id=None, indices=None, values=None, w=None)
+            yield pd.concat([rows, sums[rows.columns]], ignore_index=True)
