@@ -10,7 +10,7 @@ from ehrflow.operators import clustering as cl
 from ehrflow.operators import matrix as mx
 from ehrflow.plans import phenotype_jobs as pj
 from ehrflow.plans.common import write_parquet
-from ehrflow.session import new_run_dir
+from ehrflow.session import ensure_checkpoint_dir, new_run_dir
 from ehrflow.streaming import kmeans as skm
 
 
@@ -51,14 +51,18 @@ def sparse_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(feats: DataFrame) -> tuple[DataFrame, int]:
+    """Sparse vectors, checkpointed: the statistics, fits and transforms after it
+    each take a pass, and none of them should re-parse the raw extracts."""
+    ensure_checkpoint_dir(feats.sparkSession)
     vocab = cf.feature_vocabulary(feats)
     size = vocab.count()
-    return cf.sparse_vectors(feats, vocab, size), size
+    return cf.sparse_vectors(feats, vocab, size).checkpoint(), size
 
 
 def standardized(spark: SparkSession, data_dir: str, feats: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Dense z-scores, checkpointed because PCA fits and transforms in two passes."""
     vectors, size = _vectors(feats if feats is not None else filtered(spark, data_dir))
-    return mx.standardize(vectors, size), size
+    return mx.standardize(vectors, size).checkpoint(), size
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
