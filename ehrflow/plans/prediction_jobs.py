@@ -18,19 +18,27 @@ ENSEMBLE_RATIO = 0.4
 
 
 class Prepared:
-    """The written mortality dataset with parsed training and test samples."""
+    """The mortality samples, written once, with parsed training and test rows.
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str):
+    With ``write_sets`` the whole feature job runs with its stage tables and
+    SVMLight text sets; otherwise only the final samples are written.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, write_sets: bool = False):
         self.out_dir = out_dir
-        ds = build_mortality_dataset(events(spark, data_dir), outcomes(spark, data_dir), out_dir=f"{out_dir}/dataset")
-        self.n_features = ds.dictionary.count()
-        parsed = parse_lines(ds.samples.select("patient_id", "split", "line"))
+        ds = build_mortality_dataset(
+            events(spark, data_dir), outcomes(spark, data_dir), out_dir=f"{out_dir}/dataset" if write_sets else None
+        )
+        samples = write_parquet(ds.samples.select("patient_id", "split", "line"), f"{out_dir}/samples")
+        parsed = parse_lines(samples)
+        # Every dictionary entry occurs in some sample, so the width is the largest index + 1.
+        self.n_features = int(parsed.agg(F.max(F.array_max("indices"))).first()[0] or -1) + 1
         self.train = parsed.where(F.col("split") == "train").drop("split")
         self.test = parsed.where(F.col("split") == "test").drop("split")
 
 
-def _prepared(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> Prepared:
-    return Prepared(spark, data_dir, out_dir or new_run_dir(spark, job))
+def _prepared(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, write_sets: bool = False) -> Prepared:
+    return Prepared(spark, data_dir, out_dir or new_run_dir(spark, job), write_sets)
 
 
 def single_model(spark: SparkSession, prep: Prepared) -> DataFrame:
@@ -49,7 +57,7 @@ def ensemble(spark: SparkSession, prep: Prepared, n_models: int = ENSEMBLE_MODEL
 
 
 def read_svmlight_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    prep = _prepared(spark, data_dir, "read_svmlight_samples", out_dir)
+    prep = _prepared(spark, data_dir, "read_svmlight_samples", out_dir, write_sets=True)
     base = f"{prep.out_dir}/dataset"
     return read_svmlight(spark, {"train": f"{base}/training", "test": f"{base}/testing"})
 
