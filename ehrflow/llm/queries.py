@@ -10,22 +10,19 @@ from pyspark.sql import functions as F
 from ehrflow.llm.bpe import encode_documents
 from ehrflow.llm.exact import exact_groups
 from ehrflow.llm.language import fit_languages, identify_languages
+from ehrflow.llm.lines import without_repeated_lines
+from ehrflow.llm.neardup import near_duplicates
 from ehrflow.llm.packing import pack_pieces, token_pieces
 from ehrflow.llm.quality import fit_quality, score_quality
-from ehrflow.session import new_run_dir, table_path
+from ehrflow.llm.repeats import repeated_bytes
+from ehrflow.llm.spans import cut_spans, keyed, written
+from ehrflow.session import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write a table that later steps read more than once to the shared folder, and read it back."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def vocabulary_text(folder: str | None = None) -> str:
     """The byte-level BPE vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
@@ -63,3 +60,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document."""
     docs = read_table(spark, data_dir, "documents")
     return identify_languages(docs, fit_languages(docs))
+
+
+def line_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of three and more lines that stand earlier in the corpus."""
+    return without_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def substring_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes and more of earlier text, and a digest of the rest."""
+    docs = keyed(read_table(spark, data_dir, "documents"))
+    return cut_spans(docs, repeated_bytes(docs)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), words=4)
