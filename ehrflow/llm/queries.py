@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ehrflow.llm.bpe import encode_documents
 from ehrflow.llm.exact import exact_groups
+from ehrflow.llm.labeller import extract_main_text, fit_labeller
 from ehrflow.llm.language import fit_languages, identify_languages
 from ehrflow.llm.lines import without_repeated_lines
 from ehrflow.llm.neardup import near_duplicates
+from ehrflow.llm.neighbours import nearest_neighbours
 from ehrflow.llm.packing import pack_pieces, token_pieces
 from ehrflow.llm.quality import fit_quality, score_quality
 from ehrflow.llm.repeats import repeated_bytes
@@ -76,3 +78,14 @@ def substring_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_labeller(pages))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
