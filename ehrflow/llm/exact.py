@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 CROWD_SHARE = 2000
 CROWD_ROWS = 1000
 CROWD_PARTS = 64
+#: Characters of a text by which ranges are split; texts that begin alike are told apart by a print.
+SPLITTER_CHARS = 32
 
 
 def fold_ascii_case(text: Column) -> Column:
@@ -44,13 +46,15 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", id_col: str = "doc_id"
         .filter(F.col("crowd_size") > crowd)
     )
     part = F.when(F.col("crowd_size").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.lit(CROWD_PARTS))).otherwise(F.lit(0))
-    equal = Window.partitionBy("content", "part")
+    equal = Window.partitionBy("lead", "print", "content", "part")
     order = equal.orderBy(F.desc_nulls_last("doc_id") if largest else F.asc_nulls_last("doc_id"))
     keep_id = F.coalesce("crowd_keep", F.first("doc_id").over(order))
     return (
         rows.join(F.broadcast(crowded), "text_sha256", "left")
         .withColumn("part", part)
-        .repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "content", "part")
+        # Splitters are gathered on the driver, so they hold a text's first characters and its print, not the text.
+        .withColumns({"lead": F.substring("content", 1, SPLITTER_CHARS), "print": F.xxhash64("content")})
+        .repartitionByRange(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "lead", "print", "part")
         .select(
             "doc_id",
             keep_id.alias("keep_id"),
