@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO 8601 instants as exported: date, 'T', time, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$"
+# ISO 8601 instants as exported: date, 'T', time, then one of the exports' three zone suffixes.
+# Patterns end in \z, as $ also matches before a final line break.
+ISO_INSTANT_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|\+00:00|-05:00)\z"
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Event ids: a domain prefix in upper case followed by digits.
-EVENT_ID_REGEX = r"^(DIAG|LAB|DRUG)[0-9]+$"
+EVENT_ID_REGEX = r"^(DIAG|LAB|DRUG)[0-9]+\z"
 DOMAIN_PREFIXES = ("DIAG", "LAB", "DRUG")
 
 TWO_POW_32 = 4294967296.0

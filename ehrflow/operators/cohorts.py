@@ -13,6 +13,21 @@ from pyspark.sql import functions as F
 
 from ehrflow.functions.columns import EVENT_ID_REGEX, event_domain
 
+#: Parts into which each patient's events are dealt when they meet a per-patient table.
+SALTS = 16
+
+
+def join_patients(events: DataFrame, per_patient: DataFrame, how: str = "inner") -> DataFrame:
+    """Join events to a table with one row per patient, in several parts per patient.
+
+    A patient may hold a large share of all events; dealing them out by event
+    and date keeps any one task from getting them all.  Only the small table
+    is repeated.
+    """
+    dealt = events.withColumn("_salt", F.pmod(F.xxhash64("event_id", "event_date"), F.lit(SALTS)).cast("int"))
+    repeated = per_patient.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(repeated, ["patient_id", "_salt"], how).drop("_salt")
+
 
 def valid_event_flag(events: DataFrame) -> DataFrame:
     """Tag each event row with ``reason``: null when valid, else why it is not."""
@@ -49,14 +64,14 @@ def death_outcomes(mortality: DataFrame) -> DataFrame:
 
 def alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Events of patients without an outcome row (anti join; null-safe unlike NOT IN)."""
-    return events.join(outcomes.select("patient_id"), "patient_id", "left_anti").select(
+    return join_patients(events, outcomes.select("patient_id"), "left_anti").select(
         "patient_id", "event_id", "event_date"
     )
 
 
 def dead_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Events of patients with an outcome row (semi join: outcomes never multiply events)."""
-    return events.join(outcomes.select("patient_id"), "patient_id", "left_semi").select(
+    return join_patients(events, outcomes.select("patient_id"), "left_semi").select(
         "patient_id", "event_id", "event_date"
     )
 

@@ -9,48 +9,52 @@ one ``label idx:value ...`` line per patient.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrflow.functions.columns import sparse_pair_text, unit_uniform
+from ehrflow.operators.cohorts import join_patients
 
 INDEXED_COLUMNS = ["patient_id", "event_id", "value", "label", "time_difference"]
 
 
-def index_dead_events(events: DataFrame, outcomes: DataFrame, gap_days: int = 30) -> DataFrame:
-    """Events of deceased patients with days to the index date (death minus ``gap_days``)."""
-    return events.join(outcomes.select("patient_id", "death_date"), "patient_id").select(
+def index_dates(events: DataFrame, outcomes: DataFrame, gap_days: int = 30) -> DataFrame:
+    """One row per patient with events: index date and label.
+
+    Deceased patients (label 1) are indexed ``gap_days`` before death, living
+    ones (label 0) at their last dated event.
+    """
+    last = events.groupBy("patient_id").agg(F.max("event_date").alias("last_date"))
+    dead = outcomes.select("patient_id", F.date_sub("death_date", gap_days).alias("death_index"), F.lit(1).alias("dead"))
+    return last.join(dead, "patient_id", "left").select(
         "patient_id",
-        "event_id",
-        "value",
-        F.lit(1).cast("int").alias("label"),
-        F.datediff(F.date_sub("death_date", gap_days), "event_date").alias("time_difference"),
+        F.when(F.col("dead").isNotNull(), F.col("death_index")).otherwise(F.col("last_date")).alias("index_date"),
+        F.coalesce("dead", F.lit(0)).cast("int").alias("label"),
     )
 
 
-def index_alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Events of living patients with days to their last dated event.
-
-    The index date is a per-patient aggregate joined back, not a window,
-    so a patient with a large share of all events does not land in one task.
-    """
-    alive = events.join(outcomes.select("patient_id"), "patient_id", "left_anti")
-    index = alive.groupBy("patient_id").agg(F.max("event_date").alias("index_date"))
-    return alive.join(index, "patient_id").select(
-        "patient_id",
-        "event_id",
-        "value",
-        F.lit(0).cast("int").alias("label"),
-        F.datediff("index_date", "event_date").alias("time_difference"),
+def indexed_events(events: DataFrame, index: DataFrame) -> DataFrame:
+    """Every event with its patient's label and the days from it to the index date."""
+    return join_patients(events, index).select(
+        "patient_id", "event_id", "value", "label", F.datediff("index_date", "event_date").alias("time_difference")
     )
 
 
-def observation_window(dead: DataFrame, alive: DataFrame, window_days: int = 2000) -> DataFrame:
-    """Rows of both cohorts with a value and 0 <= days to index <= ``window_days``."""
-    return (
-        dead.select(*INDEXED_COLUMNS)
-        .unionByName(alive.select(*INDEXED_COLUMNS))
-        .where(F.col("value").isNotNull() & F.col("time_difference").between(0, window_days))
+def index_dead_events(events: DataFrame, outcomes: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Events of deceased patients with days to the index date (death minus ``gap_days``)."""
+    index = outcomes.select("patient_id", F.date_sub("death_date", gap_days).alias("index_date"), F.lit(1).alias("label"))
+    return indexed_events(events, index)
+
+
+def index_alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Events of living patients with days to their last dated event."""
+    return indexed_events(events, index_dates(events, outcomes).where("label = 0"))
+
+
+def observation_window(indexed: DataFrame, window_days: int = 2000) -> DataFrame:
+    """Indexed events with a value and 0 <= days to index <= ``window_days``."""
+    return indexed.select(*INDEXED_COLUMNS).where(
+        F.col("value").isNotNull() & F.col("time_difference").between(0, window_days)
     )
 
 
@@ -118,9 +122,15 @@ def labeled_samples(features: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def split_draw(seed: int = 6505) -> Column:
+    """A per-patient draw in [0, 1) from md5('seed:patient_id')."""
+    return unit_uniform(F.lit(str(seed)), F.col("patient_id"))
+
+
+def split_name(draw: Column, test_fraction: float = 0.2) -> Column:
+    return F.when(draw <= test_fraction, F.lit("test")).otherwise(F.lit("train"))
+
+
 def train_test_split(patients: DataFrame, seed: int = 6505, test_fraction: float = 0.2) -> DataFrame:
-    """A per-patient draw u from md5('seed:patient_id'); 'test' when u <= test_fraction."""
-    u = unit_uniform(F.lit(str(seed)), F.col("patient_id"))
-    return patients.select("patient_id").withColumn("u", u).withColumn(
-        "split", F.when(F.col("u") <= test_fraction, F.lit("test")).otherwise(F.lit("train"))
-    )
+    """Every patient's draw and split: 'test' when the draw is at most ``test_fraction``."""
+    return patients.select("patient_id", split_draw(seed).alias("u")).withColumn("split", split_name(F.col("u"), test_fraction))

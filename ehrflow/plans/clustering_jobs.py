@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,8 +88,16 @@ def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_clusters(spark: SparkSession, points: DataFrame, out_dir: str) -> DataFrame:
-    """Write the projection as a table, stream it through streaming k-means, assign everyone."""
-    table = write_parquet(points, f"{out_dir}/points")
+    """Write the projection as a table, stream it through streaming k-means, assign everyone.
+
+    A run that finds the points of an earlier one in ``out_dir`` goes on with them.
+    """
+    try:
+        table = spark.read.parquet(f"{out_dir}/points")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        table = write_parquet(points, f"{out_dir}/points")
     init = skm.initial_centres(table)
     centres, _ = skm.run_streaming_kmeans(spark, f"{out_dir}/points", table.schema, f"{out_dir}/state", init)
     return skm.assign(table, centres)

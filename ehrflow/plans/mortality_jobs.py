@@ -37,13 +37,8 @@ class _Stages:
 
 
 def _window_rows(events_df: DataFrame, outcomes_df: DataFrame, gap_days: int, window_days: int, stage) -> DataFrame:
-    dead = mf.index_dead_events(events_df, outcomes_df, gap_days)
-    alive = mf.index_alive_events(events_df, outcomes_df)
-    indexed = stage(dead.unionByName(alive), "index_events")
-    return stage(
-        indexed.where(F.col("value").isNotNull() & F.col("time_difference").between(0, window_days)),
-        "window_events",
-    )
+    indexed = stage(mf.indexed_events(events_df, mf.index_dates(events_df, outcomes_df, gap_days)), "index_events")
+    return stage(mf.observation_window(indexed, window_days), "window_events")
 
 
 def build_mortality_dataset(
@@ -63,10 +58,8 @@ def build_mortality_dataset(
     encoded = stage(mf.encode_features(counts, dictionary), "encoded")
     normalized = stage(mf.max_normalize(encoded), "normalized")
     labeled = mf.labeled_samples(mf.svmlight_features(normalized), mf.patient_labels(window_rows))
-    split = mf.train_test_split(labeled, seed, test_fraction)
-    samples = labeled.join(split.select("patient_id", "split"), "patient_id").select(
-        "patient_id", "label", "split", "line", "features"
-    )
+    split = mf.split_name(mf.split_draw(seed), test_fraction)
+    samples = labeled.select("patient_id", "label", split.alias("split"), "line", "features")
     samples = stage(samples, "samples")
     if out_dir is not None:
         _write_sets(samples, dictionary, out_dir)
@@ -131,7 +124,7 @@ def index_alive_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, out = _indexed(spark, data_dir)
-    return mf.observation_window(mf.index_dead_events(ev, out), mf.index_alive_events(ev, out))
+    return mf.observation_window(mf.indexed_events(ev, mf.index_dates(ev, out)))
 
 
 def event_count_features(spark: SparkSession, data_dir: str) -> DataFrame:

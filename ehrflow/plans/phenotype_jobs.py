@@ -92,7 +92,7 @@ def phenotype_labels(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # Reference SQL (DuckDB dialect) for the record loaders and phenotype rules.
 
 _INSTANT = "try_strptime(regexp_replace({c}, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')"
-_ISO = "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})'"
+_ISO = "'[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+]00:00|-05:00)'"
 
 
 def _instant(col: str) -> str:

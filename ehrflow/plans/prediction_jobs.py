@@ -32,7 +32,8 @@ class Prepared:
         samples = write_parquet(ds.samples.select("patient_id", "split", "line"), f"{out_dir}/samples")
         parsed = parse_lines(samples)
         # Every dictionary entry occurs in some sample, so the width is the largest index + 1.
-        self.n_features = int(parsed.agg(F.max(F.array_max("indices"))).first()[0] or -1) + 1
+        largest = parsed.agg(F.max(F.array_max("indices"))).first()[0]
+        self.n_features = 0 if largest is None else largest + 1
         self.train = parsed.where(F.col("split") == "train").drop("split")
         self.test = parsed.where(F.col("split") == "test").drop("split")
 

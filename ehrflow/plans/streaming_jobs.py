@@ -1,8 +1,8 @@
 """Streaming jobs over the event log and death reports, run until the input is drained.
 
-The stream source is the data folder itself; only files named like the
-table are picked up, so new files dropped beside it are ingested by the
-next run.
+A table that is a folder of part files is streamed from that folder.  Of
+one that is a single file, the folder around it is the source and only
+files of its name are picked up.  New files are ingested by the next run.
 """
 
 from __future__ import annotations
@@ -10,17 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ehrflow import schemas
-from ehrflow.session import new_run_dir
+from ehrflow.session import new_run_dir, table_path
 from ehrflow.streaming import ingest
 
 
+def stream_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """(folder to stream, file name to look for in it or None) of one table."""
+    path = table_path(data_dir, table)
+    name = path.rpartition("/")[2]
+    single = all(file.endswith(f"/{name}") for file in spark.read.schema("_ STRING").parquet(path).inputFiles())
+    return (data_dir, name) if single else (path, None)
+
+
 def stream_ingest_clinical_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "stream_ingest_clinical_events")
-    events_path, _ = ingest.ingest_clinical_events(spark, data_dir, out_dir, glob="clinical_events.parquet")
+    source, glob = stream_source(spark, data_dir, "clinical_events")
+    events_path, _ = ingest.ingest_clinical_events(spark, source, out_dir, glob=glob)
     return spark.read.schema(schemas.CLINICAL_EVENTS).parquet(events_path)
 
 
 def merge_death_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "merge_death_reports")
-    ingest.merge_death_reports(spark, data_dir, out_dir, glob="mortality.parquet")
+    source, glob = stream_source(spark, data_dir, "mortality")
+    ingest.merge_death_reports(spark, source, out_dir, glob=glob)
     return ingest.read_outcomes(spark, out_dir)

@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -34,10 +35,18 @@ def build_session(master: str = "local[*]", app_name: str = "ehrflow", extra: di
     return builder.getOrCreate()
 
 
+def refuse_local_folder(master: str, warehouse: str) -> None:
+    """Stop where executors on other machines would each write to a disk of their own."""
+    local_path = warehouse.startswith(("file:", "/")) or ":" not in warehouse
+    if local_path and not master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share: the SQL warehouse is a local path")
+
+
 def shared_root(spark: SparkSession) -> str:
     """Root of the shared folder for this package's outputs."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        refuse_local_folder(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ehrflow"
     return root.rstrip("/")
 

@@ -1,8 +1,8 @@
 """Continuous ingest of the event log and merging of death reports.
 
 ``ingest_clinical_events`` is a plain streaming plan: schema on read,
-validation, ``dropDuplicates`` over all five columns (state kept in the
-state store, partitioned by the row hash) and file sinks, whose commit
+validation, ``dropDuplicates`` over a 128-bit print of all five columns
+(the state store keeps prints, not rows) and file sinks, whose commit
 protocol appends each batch exactly once; no watermark, so late rows are
 never dropped.  ``merge_death_reports`` upserts each micro-batch into a
 versioned outcomes table through ``foreachBatch`` and a commit log.
@@ -10,7 +10,7 @@ versioned outcomes table through ``foreachBatch`` and a commit log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrflow import schemas
@@ -30,6 +30,12 @@ def file_stream(spark: SparkSession, schema, source: str, glob: str | None, max_
     return reader.parquet(source)
 
 
+def row_print() -> dict[str, Column]:
+    """Two 64-bit hashes of an event row that tell nulls from empty texts."""
+    nulls = [F.col(c).isNull() for c in EVENT_COLUMNS]
+    return {f"_print{seed}": F.xxhash64(F.lit(seed), *EVENT_COLUMNS, *nulls) for seed in (1, 2)}
+
+
 def ingest_clinical_events(
     spark: SparkSession,
     source: str,
@@ -43,7 +49,7 @@ def ingest_clinical_events(
     skips batches already committed.
     """
     tagged = valid_event_flag(file_stream(spark, schemas.CLINICAL_EVENTS, source, glob, max_files_per_trigger))
-    valid = tagged.where(F.col("reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
+    valid = tagged.where(F.col("reason").isNull()).withColumns(row_print()).dropDuplicates(list(row_print())).select(*EVENT_COLUMNS)
     invalid = tagged.where(F.col("reason").isNotNull())
     events_path, quarantine_path = f"{out_dir}/events", f"{out_dir}/quarantine"
     queries = [
@@ -73,6 +79,12 @@ def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schemas.MORTALITY).parquet(latest["location"])
 
 
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Reports without a patient, from committed batches only: an interrupted attempt counts once it is repeated."""
+    paths = [p["quarantine"] for p in CommitLog(spark, out_dir).payloads()]
+    return spark.read.schema(schemas.MORTALITY).parquet(*paths) if paths else spark.createDataFrame([], schemas.MORTALITY)
+
+
 def merge_death_reports(
     spark: SparkSession,
     source: str,
@@ -86,12 +98,13 @@ def merge_death_reports(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if log.applied(batch_id):
             return
-        batch.where(F.col("patient_id").isNull()).write.parquet(log.attempt_dir("quarantine", batch_id))
+        quarantine = log.attempt_dir("quarantine", batch_id)
+        batch.where(F.col("patient_id").isNull()).write.parquet(quarantine)
         current = read_outcomes(spark, out_dir)
         merged = death_outcomes(current.unionByName(batch.select(*current.columns)))
         location = log.attempt_dir("outcomes", batch_id)
         merged.write.parquet(location)
-        log.commit(batch_id, location)
+        log.commit(batch_id, location, {"quarantine": quarantine})
 
     query = (
         file_stream(spark, schemas.MORTALITY, source, glob, max_files_per_trigger)
