@@ -20,6 +20,8 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -95,6 +97,22 @@ def train_sgd_models(
     return spark.createDataFrame(data, MODEL_SCHEMA)
 
 
+def train_logistic_regression(rows: DataFrame, n_features: int, mu: float = 0.005) -> np.ndarray | None:
+    """Weights at the minimum of mean log loss plus ``mu`` times their squared sum, without intercept.
+
+    Tasks add up gradients of their own rows, so no task needs all rows and
+    their order does not matter.  No rows: None.
+    """
+    if not n_features or rows.isEmpty():
+        return None
+    vector = F.udf(lambda indices, values: Vectors.sparse(n_features, indices, values), VectorUDT())
+    data = rows.select(F.col("label").cast("double").alias("label"), vector("indices", "values").alias("features"))
+    model = LogisticRegression(
+        fitIntercept=False, standardization=False, regParam=2 * mu, family="binomial", maxIter=500, tol=1e-10
+    ).fit(data)
+    return model.coefficients.toArray()
+
+
 def _features(samples: DataFrame) -> DataFrame:
     return samples.select(
         "patient_id", F.explode_outer(F.arrays_zip("indices", "values")).alias("e")

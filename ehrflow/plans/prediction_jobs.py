@@ -10,7 +10,7 @@ from ehrflow.operators import metrics
 from ehrflow.plans.common import events, outcomes, write_parquet
 from ehrflow.plans.mortality_jobs import build_mortality_dataset
 from ehrflow.session import new_run_dir
-from ehrflow.sources.models import save_models
+from ehrflow.sources.models import MODEL_SCHEMA, load_models, save_models
 from ehrflow.sources.svmlight import parse_lines, read_svmlight
 
 ENSEMBLE_MODELS = 5
@@ -110,3 +110,36 @@ def mortality_model_eval(spark: SparkSession, data_dir: str, out_dir: str | None
         auc = metrics.roc_auc(scored).first()
         rows.append((name, int(auc["positives"] + auc["negatives"]), int(auc["positives"]), auc["auc"]))
     return spark.createDataFrame(rows, "model STRING, test_rows BIGINT, positives BIGINT, auc DOUBLE")
+
+
+def saved_members(spark: SparkSession, weights: dict, path: str) -> DataFrame:
+    """Write ``{model id: weights}`` as a model table and read it back."""
+    rows = [(m, j, float(x)) for m, w in weights.items() if w is not None for j, x in enumerate(w)]
+    save_models(spark.createDataFrame(rows, MODEL_SCHEMA), path)
+    return load_models(spark, path)
+
+
+def train_logistic_regression(spark: SparkSession, data_dir: str, mu: float = 0.005, out_dir: str | None = None) -> DataFrame:
+    """Logistic regression on all training patients at its unique optimum, with odds ratios."""
+    prep = _prepared(spark, data_dir, "train_logistic_regression", out_dir)
+    model = saved_members(spark, {0: clf.train_logistic_regression(prep.train, prep.n_features, mu)}, f"{prep.out_dir}/model")
+    return model.select("idx", "weight", F.exp("weight").alias("odds_ratio"))
+
+
+def score_living(samples: DataFrame, members: DataFrame) -> DataFrame:
+    """Risk of every sample with label 0, as the mean over saved ensemble members."""
+    models = members.select("model_id").distinct().count()
+    living = samples.where("label = 0")
+    if not models:
+        living = living.limit(0)
+        return living.select("patient_id", F.lit(0).alias("models"), F.lit(0.0).alias("probability"))
+    return clf.predict_probability(living, members).select("patient_id", F.lit(models).alias("models"), "probability")
+
+
+def mortality_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save an ensemble, then score every living patient with what was saved."""
+    prep = _prepared(spark, data_dir, "mortality_risk_scores", out_dir)
+    rows = prep.train.join(clf.bag_samples(prep.train, ENSEMBLE_MODELS, ENSEMBLE_RATIO), "patient_id")
+    weights = {m: clf.train_logistic_regression(rows.where(F.col("model_id") == m), prep.n_features) for m in range(ENSEMBLE_MODELS)}
+    members = saved_members(spark, weights, f"{prep.out_dir}/members")
+    return write_parquet(score_living(prep.train.unionByName(prep.test), members), f"{prep.out_dir}/risk_scores")

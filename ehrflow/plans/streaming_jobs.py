@@ -34,3 +34,11 @@ def merge_death_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     source, glob = stream_source(spark, data_dir, "mortality")
     ingest.merge_death_reports(spark, source, out_dir, glob=glob)
     return ingest.read_outcomes(spark, out_dir)
+
+
+def abnormal_lab_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One alert per patient and test for its first result past a diabetes threshold."""
+    out_dir = out_dir or new_run_dir(spark, "abnormal_lab_alerts")
+    source, glob = stream_source(spark, data_dir, "lab_results")
+    ingest.watch_lab_results(spark, source, out_dir, glob=glob)
+    return ingest.read_alerts(spark, out_dir)

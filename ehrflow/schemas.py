@@ -83,6 +83,13 @@ GRAPH_MEDICATIONS = _schema(
     ("med_name", StringType()),
 )
 
+GRAPH_TRANSFERS = _schema(
+    ("subject_id", LongType()),
+    ("date", LongType()),
+    ("domain", StringType()),
+    ("concept", StringType()),
+)
+
 TABLES = {
     "clinical_events": CLINICAL_EVENTS,
     "mortality": MORTALITY,
@@ -95,4 +102,5 @@ TABLES = {
     "graph_diagnoses": GRAPH_DIAGNOSES,
     "graph_labs": GRAPH_LABS,
     "graph_medications": GRAPH_MEDICATIONS,
+    "graph_transfers": GRAPH_TRANSFERS,
 }

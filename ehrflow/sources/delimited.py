@@ -8,6 +8,7 @@ by default and can be turned off for files that split on every comma.
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,19 +34,21 @@ def read_mortality_csv(spark: SparkSession, path: str, quoted: bool = True) -> D
     return _csv_reader(spark, schemas.MORTALITY, False, quoted, ",").option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
-def load_csv_table(spark: SparkSession, path: str, table_name: str | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Read a CSV file with a header as strings and register it as a view.
+def load_csv_table(spark: SparkSession, path: str, table_name: str | None = None) -> DataFrame:
+    """Read CSV files with a header line as texts and register them as a view.
 
-    The view name defaults to the file name without its extension.
-    ``columns`` declares the header names when they are known up front.
+    ``path`` is a file or a folder.  Columns go by name, so files may order
+    them differently.  An empty field is null, a quoted empty one an empty
+    text; quoted fields may hold commas, doubled quotes and line breaks.  The
+    view is named like the file without its extension unless named here.
     """
-    if columns is not None:
-        schema = StructType([StructField(c, StringType(), True) for c in columns])
-        df = _csv_reader(spark, schema, True, True, ",").csv(path)
-    else:
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    name = table_name or posixpath.splitext(posixpath.basename(path.rstrip("/")))[0]
-    df.createOrReplaceTempView(name)
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
+    parts = [reader.schema(StructType([StructField(c, StringType()) for c in columns])).csv(files) for columns, files in layouts.items()]
+    df = reduce(DataFrame.unionByName, parts)
+    df.createOrReplaceTempView(table_name or posixpath.splitext(posixpath.basename(path.rstrip("/")))[0])
     return df
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ehrflow import schemas
 from ehrflow.operators.cohorts import death_outcomes, valid_event_flag
+from ehrflow.operators.phenotype import abnormal_lab_predicate, load_lab_results
 from ehrflow.streaming.commits import CommitLog
 
+ALERT_SCHEMA = "member_id STRING, test STRING, first_ts TIMESTAMP, value DOUBLE"
 EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value"]
 
 
@@ -115,3 +117,46 @@ def merge_death_reports(
     )
     query.awaitTermination()
     return out_dir
+
+
+def first_alerts(results: DataFrame) -> DataFrame:
+    """Per member and test the first abnormal result; without a readable time, the largest one.
+
+    Alerts have the form of results, so alerts and new results merge alike.
+    """
+    dated = F.when(F.col("first_ts").isNotNull(), F.struct("first_ts", (-F.col("value")).alias("negated")))
+    found = results.groupBy("member_id", "test").agg(F.min(dated).alias("first"), F.max("value").alias("largest"))
+    return found.select(
+        "member_id", "test", F.col("first.first_ts").alias("first_ts"), F.coalesce(-F.col("first.negated"), F.col("largest")).alias("value")
+    )
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    latest = CommitLog(spark, out_dir).latest()
+    if latest is None:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.schema(ALERT_SCHEMA).parquet(latest["location"])
+
+
+def watch_lab_results(
+    spark: SparkSession, source: str, out_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None
+) -> None:
+    """Upsert alerts for abnormal results of each arriving batch; a restart goes on after the last committed one."""
+    log = CommitLog(spark, out_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if log.applied(batch_id):
+            return
+        abnormal = load_lab_results(batch).where(abnormal_lab_predicate()).withColumnRenamed("result_ts", "first_ts")
+        location = log.attempt_dir("alerts", batch_id)
+        first_alerts(read_alerts(spark, out_dir).unionByName(abnormal)).write.parquet(location)
+        log.commit(batch_id, location)
+
+    query = (
+        file_stream(spark, schemas.LAB_RESULTS, source, glob, max_files_per_trigger)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/alerts")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
