@@ -30,9 +30,11 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     prior * loss(positive, -1))``.  Where the second term turns negative the
     model has begun to fit the sample itself, and the step goes back up.
     """
-    p = np.hstack([positive, np.ones((len(positive), 1), np.float32)])
-    u = np.hstack([unlabelled, np.ones((len(unlabelled), 1), np.float32)])
-    w, mean, square = (np.zeros(p.shape[1]) for _ in range(3))
+    # Most pairs of shapes never occur; their weights stay 0.
+    used = np.flatnonzero(positive.any(0) | unlabelled.any(0))
+    p = np.hstack([positive[:, used], np.ones((len(positive), 1), np.float32)])
+    u = np.hstack([unlabelled[:, used], np.ones((len(unlabelled), 1), np.float32)])
+    w, mean, square = (np.zeros(p.shape[1], np.float32) for _ in range(3))
     for t in range(1, steps + 1):
         at_p, at_u = p @ w, u @ w
         negative = np.logaddexp(0, at_u).mean() - prior * np.logaddexp(0, at_p).mean()
@@ -41,7 +43,9 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
         grad = grad + penalty * w
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
         w = w - rate * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
-    return w
+    weights = np.zeros(positive.shape[1] + 1, np.float32)
+    weights[[*used, -1]] = w
+    return weights
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_positive: int = SAMPLE_POSITIVE, sample_unlabelled: int = SAMPLE_UNLABELLED) -> np.ndarray | None:
