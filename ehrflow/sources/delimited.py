@@ -42,7 +42,8 @@ def load_csv_table(spark: SparkSession, path: str, table_name: str | None = None
     text; quoted fields may hold commas, doubled quotes and line breaks.  The
     view is named like the file without its extension unless named here.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    # With a null mark that no text equals, a quoted empty field stays an empty text.
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "\0null\0")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for file in sorted(spark.read.text(path).inputFiles()):
         layouts.setdefault(tuple(reader.csv(file).columns), []).append(file)
