@@ -1,8 +1,8 @@
 """NumPy kernels that run inside Spark tasks on Arrow batches.
 
 They are the only per-row Python in the package: sequential SGD (which
-has no set-based form), block-wise set intersections, and the NMF row
-update with its partial products.  Each works on one batch or one group
+has no set-based form), block-wise set intersections, steps of a random
+walk, and the NMF row update with its partial products.  Each works on one batch or one group
 whose size the calling operator bounds.
 """
 
@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def sigmoid(z: float) -> float:
@@ -84,6 +85,31 @@ def block_jaccard(pdf: pd.DataFrame, min_similarity: float | None) -> pd.DataFra
     return pd.DataFrame({"id1": lo[keep], "id2": hi[keep], "similarity": sim[keep]})
 
 
+def _walk_batch(batch: pa.RecordBatch, gain: np.ndarray, source: int, alpha: float):
+    """Scores of a batch's patients from the concepts' gains; also each link's place and row, and links per row."""
+    ids, lists = batch.column("vertex_id").to_numpy(), batch.column("places")
+    places, counts = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    rows = np.repeat(np.arange(len(ids)), counts)
+    return alpha * (ids == source) + np.bincount(rows, gain[places], len(ids)), places, rows, counts
+
+
+def walk_to_patients(batches, gain: np.ndarray, source: int, alpha: float):
+    """One step of a walk with restart, from concepts to the patients that hold them."""
+    for batch in batches:
+        score = _walk_batch(batch, gain, source, alpha)[0]
+        yield pa.RecordBatch.from_arrays([batch.column("vertex_id"), pa.array(score)], names=["vertex_id", "score"])
+
+
+def walk_to_concepts(batches, gain: np.ndarray, source: int, alpha: float):
+    """Two steps: to the patients and on to their concepts, as one partial sum per concept and task."""
+    total = np.zeros(len(gain))
+    for batch in batches:
+        score, places, rows, counts = _walk_batch(batch, gain, source, alpha)
+        total += np.bincount(places, ((1.0 - alpha) * score / np.maximum(counts, 1))[rows], len(gain))
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "x"])
+
+
 def _flatten(pdf: pd.DataFrame):
     lengths = np.fromiter((len(x) for x in pdf["indices"]), dtype=np.int64, count=len(pdf))
     rows = np.repeat(np.arange(len(pdf)), lengths)

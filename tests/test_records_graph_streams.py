@@ -130,11 +130,12 @@ def test_random_walk_two_steps_and_mass(spark):
     assert two[9] == pytest.approx(0.2041875)
     assert two[10] == pytest.approx(0.0541875)
     assert sum(two.values()) == pytest.approx(0.385875)
-    many = gr.random_walk_scores(vertices, edges, 9, iterations=25, checkpoint_every=4)
+    many = gr.random_walk_scores(vertices, edges, 9, iterations=25)
     assert many.agg(F.sum("score")).first()[0] == pytest.approx(1 - 0.85 ** 26)
     top = gr.top_patients(many, vertices, 9).collect()
     assert 9 not in [r.patient_id for r in top] and len(top) == 3
     assert gr.random_walk_scores(vertices, edges, 999).count() == 0
+    assert gr.random_walk_scores(vertices, edges.where("false"), 9, iterations=3).where("score > 0").collect() == [(9, 0.15)]
 
 
 def test_svmlight_round_trip(spark, tmp_path):
