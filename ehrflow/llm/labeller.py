@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ehrflow.llm.layouts import made_page
 from ehrflow.llm.pageblocks import PageBlock, page_blocks
+from ehrflow.llm.textfeatures import drawn
 
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 1024, 256, 16
 #: Pages whose texts fill the training layouts, and the number of layouts.
@@ -156,7 +157,7 @@ class BlockLabeller:
 
 def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> BlockLabeller:
     """Fit on layouts filled with the texts of at most ``sample_pages`` pages, picked by a hash of their id."""
-    rows = pages.filter("html is not null").select("html", F.xxhash64("page_id").alias("draw")).orderBy("draw").limit(sample_pages).collect()
+    rows = drawn(pages.filter("html is not null").select("page_id", "html"), "page_id", sample_pages, pages.count()).collect()
     texts = [b.text for row in rows for b in page_blocks(row.html)] or ["text"]
     draw, known = random.Random(17), {}
     inputs, labels = [], []

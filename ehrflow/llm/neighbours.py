@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrflow.llm.spans import written
+from ehrflow.llm.textfeatures import drawn
 
 #: Vectors that the partitions are learned on; every vector is indexed.
 SAMPLE = 6000
@@ -102,7 +103,7 @@ def fit_classifier(x: np.ndarray, part: np.ndarray, parts: int, steps: int = 200
 def fit_router(vectors: DataFrame, k: int, sample: int = SAMPLE, partition_rows: int = PARTITION_ROWS, coverage: float = COVERAGE) -> Router | None:
     """Learn partitions on at most ``sample`` vectors, picked by a hash of the id."""
     total = vectors.count()
-    rows = vectors.select("vector", F.xxhash64("vec_id").alias("draw")).orderBy("draw").limit(sample).toArrow().column("vector").to_pylist()
+    rows = drawn(vectors.select("vec_id", "vector"), "vec_id", sample, total).toArrow().column("vector").to_pylist()
     if not rows:
         return None
     sizes = np.bincount([len(r) for r in rows])

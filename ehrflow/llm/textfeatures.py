@@ -115,6 +115,16 @@ def sampled(docs: DataFrame, stratum: Column, rows_each: int, seed: int) -> Data
     return docs.join(F.broadcast(counts), "stratum").filter(draw * F.col("n") < rows_each)
 
 
+def drawn(rows: DataFrame, id_col: str, most: int, total: int) -> DataFrame:
+    """At most ``most`` of ``total`` rows, those with the smallest hashes of their id.
+
+    Each task first drops what can hardly be among them, so that all tasks
+    together send little more than ``most`` rows on, however many they are.
+    """
+    highest = min(2**63 - 1, int(1.5 * most / max(1, total) * 2**64) - 2**63)
+    return rows.withColumn("draw", F.xxhash64(id_col)).filter(F.col("draw") <= highest).orderBy("draw").limit(most).drop("draw")
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of the documents, kept out of all fitting."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
