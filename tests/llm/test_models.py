@@ -12,6 +12,7 @@ from ehrflow.llm.language import fit_languages, identify_languages
 from ehrflow.llm.neighbours import fit_router, nearest_neighbours
 from ehrflow.llm.pageblocks import page_blocks
 from ehrflow.llm.quality import fit_quality, score_quality
+from ehrflow.llm.textfeatures import drawn
 
 # Invented words in the manner of four languages.
 SYLLABLES = {"en": "th ing er on the wh ly", "de": "ung sch ein keit ver ß ich", "fr": "eau oi que é ment aux", "es": "ción os ar ñ que ado"}
@@ -104,3 +105,28 @@ def test_neighbours(spark):
         if 100 <= q < 300:
             assert [got[q][i] for i in range(1, 6)] == best
     assert hits >= 0.9 * 5 * len(got)
+
+
+def test_drawn_rows(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "vec_id").repartition(7)
+    first = rows.orderBy(F.xxhash64("vec_id")).limit(300).collect()
+    assert drawn(rows, "vec_id", 300, 20_000).collect() == first
+    assert drawn(rows, "vec_id", 30_000, 20_000).count() == 20_000
+
+
+def test_empty_tables_and_rows_without_ids(spark):
+    schema = "doc_id bigint, text string, lang string, score string, stratum string, n string"
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    pages, vectors = "page_id bigint, url string, html string", "vec_id bigint, embedding array<double>"
+    none = spark.createDataFrame([], schema)
+    assert identify_languages(none, fit_languages(none)).count() == 0
+    assert score_quality(none, fit_quality(none, labels)).count() == 0
+    assert extract_main_text(spark.createDataFrame([], pages), fit_labeller(spark.createDataFrame([], pages), layouts=9)).count() == 0
+    assert nearest_neighbours(spark.createDataFrame([], vectors), F.lit(True)).count() == 0
+    odd = spark.createDataFrame([(None, "some words", "en", "a", "b", "c"), (None, None, None, None, None, None), (4, "more words", "en", "a", "b", "c")] * 2, schema)
+    known = spark.createDataFrame([(4, 1), (None, 1), (None, None)], labels.schema)
+    assert [r.lang_pred for r in identify_languages(odd, fit_languages(odd)).collect()].count("en") == 4
+    assert score_quality(odd, fit_quality(odd, known)).count() == 6
+    two = spark.createDataFrame([(None, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [2.0, 0.0])], vectors)
+    found = nearest_neighbours(two, F.col("vec_id") == 1).collect()
+    assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in found] == [(1, 1, 3, 1.0), (1, 2, 2, 0.0)]

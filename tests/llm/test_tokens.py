@@ -62,3 +62,13 @@ def test_completion_beats_best_fit():
     assert sum(times for _, times in plan) == 2
     for filling, _ in plan:
         assert sum(filling) <= 13
+
+
+def test_empty_tables_and_repeated_rows(spark):
+    none = documents(spark).where("false")
+    assert encode_documents(none, vocabulary_text()).count() == 0
+    assert pack_pieces(written(token_pieces(none, vocabulary_text()), "test-pieces")).count() == 0
+    odd = spark.createDataFrame([(None, "same text"), (3, "same text"), (3, "same text"), (3, None)], "doc_id bigint, text string")
+    assert sorted(r.n_tokens for r in encode_documents(odd, vocabulary_text()).collect()) == [0, 2, 2, 2]
+    placed = pack_pieces(written(token_pieces(odd, vocabulary_text()), "test-pieces")).collect()
+    assert sorted(r.length for r in placed) == [1, 3, 3, 3] and len({r.sequence_id for r in placed}) == 1
