@@ -118,43 +118,38 @@ def _flatten(pdf: pd.DataFrame):
     return rows, idx, val
 
 
-def nmf_update_w(batches, h: np.ndarray, eps: float):
-    """W <- W * (V H^T) / (W H H^T + eps) for every row of every batch."""
-    hht = h @ h.T
-    k = h.shape[0]
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf
-            continue
-        w = np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["w"]])
-        rows, idx, val = _flatten(pdf)
-        vht = np.zeros((len(pdf), k))
-        np.add.at(vht, rows, val[:, None] * h[:, idx].T)
-        new_w = w * vht / (w @ hht + eps)
-        out = pdf.copy()
-        out["w"] = list(new_w)
-        yield out
-
-
-def nmf_products(batches, k: int, d: int):
-    """Partial W^T V (columns j >= 0) and W^T W (columns -1 .. -k) of each batch as (i, j, x)."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        w = np.vstack([np.asarray(x, dtype=np.float64) for x in pdf["w"]])
-        rows, idx, val = _flatten(pdf)
-        wtv = np.zeros((d, k))
-        np.add.at(wtv, idx, w[rows] * val[:, None])
-        wtw = w.T @ w
-        i_v, j_v = np.nonzero(wtv.T)
-        i_w, m_w = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame(
-            {
-                "i": np.concatenate([i_v, i_w.ravel()]).astype(np.int32),
-                "j": np.concatenate([j_v, -m_w.ravel() - 1]).astype(np.int32),
-                "x": np.concatenate([wtv.T[i_v, j_v], wtw.ravel()]),
-            }
-        )
+def _factored(batches, steps, eps: float):
+    """Per batch its links' rows, columns and values, and W after W <- W * (V H^T) / (W H H^T + eps) for each H of ``steps``."""
+    for batch in batches:
+        lists = batch.column("indices")
+        rows = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+        idx, val = lists.flatten().to_numpy(), batch.column("values").flatten().to_numpy()
+        w = batch.column("w").flatten().to_numpy().reshape(batch.num_rows, -1)
+        for h in steps:
+            vht = np.stack([np.bincount(rows, val * part[idx], batch.num_rows) for part in h], axis=1)
+            w = w * vht / (w @ (h @ h.T) + eps)
+        yield batch, rows, idx, val, w
+
+
+def nmf_rows(batches, steps, eps: float):
+    """The rows of V with their W brought up to date."""
+    for batch, _, _, _, w in _factored(batches, steps, eps):
+        offsets = np.arange(len(w) + 1, dtype=np.int32) * w.shape[1]
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(w.ravel()))
+        yield batch.set_column(batch.schema.get_field_index("w"), "w", lists)
+
+
+def nmf_products(batches, steps, eps: float):
+    """One task's part of W^T V (columns j >= 0) and W^T W (columns -1 .. -k) as (i, j, x), W brought up to date."""
+    k, d = steps[-1].shape
+    wtv, wtw = np.zeros((k, d)), np.zeros((k, k))
+    for _, rows, idx, val, w in _factored(batches, steps, eps):
+        wtv += np.stack([np.bincount(idx, part[rows] * val, d) for part in w.T])
+        wtw += w.T @ w
+    i, j = np.nonzero(wtv)
+    m, n = np.indices((k, k)).reshape(2, -1)
+    columns = [np.concatenate([i, m]).astype(np.int32), np.concatenate([j, -n - 1]).astype(np.int32), np.concatenate([wtv[i, j], wtw.ravel()])]
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["i", "j", "x"])
 
 
 def nmf_residual(batches, h: np.ndarray):
@@ -169,19 +164,3 @@ def nmf_residual(batches, h: np.ndarray):
         cross = np.sum(val * np.einsum("rk,kr->r", w[rows], h[:, idx]))
         quad = np.einsum("rk,kl,rl->", w, hht, w)
         yield pd.DataFrame({"r": [float(np.sum(val * val) - 2.0 * cross + quad)]})
-
-
-def nmf_step(batches, h: np.ndarray, eps: float):
-    """Update W for every row of a batch and emit the batch's partial W^T V and W^T W.
-
-    Output rows are either updated matrix rows (``member_id`` set) or partial
-    sums (``i``, ``j``, ``x`` set), so one pass serves both.
-    """
-    k, d = h.shape
-    for updated in nmf_update_w(batches, h, eps):
-        if updated.empty:
-            continue
-        rows = updated.assign(i=None, j=None, x=None)
-        for partial in nmf_products(iter([updated]), k, d):
-            sums = partial.assign(member_id=None, indices=None, values=None, w=None)
-            yield pd.concat([rows, sums[rows.columns]], ignore_index=True)

@@ -7,9 +7,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from ehrflow.functions.kernels import nmf_products, nmf_update_w, sgd_pass
+from ehrflow.functions.kernels import nmf_products, nmf_rows, sgd_pass
 from ehrflow.operators import classify as clf
 from ehrflow.operators import clustering as cl
 from ehrflow.operators import matrix as mx
@@ -163,10 +164,11 @@ def test_matrix_products_match_numpy(spark):
 
 
 def test_nmf_one_iteration_example():
-    pdf = pd.DataFrame({"indices": [[0, 1], [0, 1]], "values": [[1.0, 2.0], [3.0, 4.0]], "w": [[1.0], [1.0]]})
-    out = next(nmf_update_w(iter([pdf]), np.ones((1, 2)), 2e-15))
-    assert [x[0] for x in out["w"]] == pytest.approx([1.5, 3.5])
-    sums = next(nmf_products(iter([out]), 1, 2))
+    batch = pa.RecordBatch.from_pydict({"indices": [[0, 1], [0, 1]], "values": [[1.0, 2.0], [3.0, 4.0]], "w": [[1.0], [1.0]]})
+    steps = [np.ones((1, 2))]
+    out = next(nmf_rows(iter([batch]), steps, 2e-15)).column("w").to_pylist()
+    assert [x[0] for x in out] == pytest.approx([1.5, 3.5])
+    sums = next(nmf_products(iter([batch]), steps, 2e-15)).to_pandas()
     wtv = np.array([sums[(sums.j == 0)].x.iloc[0], sums[(sums.j == 1)].x.iloc[0]])
     wtw = sums[sums.j == -1].x.iloc[0]
     h = np.ones(2) * wtv / (wtw * np.ones(2) + 2e-15)
