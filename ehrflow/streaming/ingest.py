@@ -4,12 +4,17 @@
 validation, ``dropDuplicates`` over a 128-bit print of all five columns
 (the state store keeps prints, not rows) and file sinks, whose commit
 protocol appends each batch exactly once; no watermark, so late rows are
-never dropped.  ``merge_death_reports`` upserts each micro-batch into a
-versioned outcomes table through ``foreachBatch`` and a commit log.
+never dropped.  ``merge_death_reports`` and ``watch_lab_results`` upsert
+each micro-batch into a versioned table through ``foreachBatch`` and a
+commit log.  The table lies in parts by a hash of its key, and a batch
+rewrites only the parts that hold its keys.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ from ehrflow.operators.phenotype import abnormal_lab_predicate, load_lab_results
 from ehrflow.streaming.commits import CommitLog
 
 ALERT_SCHEMA = "member_id STRING, test STRING, first_ts TIMESTAMP, value DOUBLE"
+#: Parts of a merged table.
+TABLE_PARTS = 16
 EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value"]
 
 
@@ -73,12 +80,34 @@ def ingest_clinical_events(
     return events_path, quarantine_path
 
 
+def committed_parts(log: CommitLog) -> dict[str, str]:
+    """The folder of each part of a merged table, as of the last committed batch."""
+    latest = log.latest()
+    return json.loads(latest["payload"])["parts"] if latest else {}
+
+
+def read_parts(spark: SparkSession, schema, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def merge_into_parts(
+    log: CommitLog, batch_id: int, name: str, key: str, new: DataFrame, schema, combine: Callable[[DataFrame], DataFrame], payload: dict
+) -> None:
+    """Combine new rows with the parts of the table that hold their keys, and commit those parts anew.
+
+    ``combine`` must keep at least one row of every key.
+    """
+    part, parts = F.pmod(F.xxhash64(key), F.lit(TABLE_PARTS)), committed_parts(log)
+    touched = [str(row["part"]) for row in new.select(part.alias("part")).distinct().collect()]
+    current = read_parts(log.spark, schema, [parts[p] for p in touched if p in parts])
+    location = log.attempt_dir(name, batch_id)
+    combine(current.unionByName(new.select(*current.columns))).withColumn("part", part).write.partitionBy("part").parquet(location)
+    log.commit(batch_id, location, payload | {"parts": parts | {p: f"{location}/part={p}" for p in touched}})
+
+
 def read_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest committed version of the outcomes table."""
-    latest = CommitLog(spark, out_dir).latest()
-    if latest is None:
-        return spark.createDataFrame([], schemas.MORTALITY)
-    return spark.read.schema(schemas.MORTALITY).parquet(latest["location"])
+    return read_parts(spark, schemas.MORTALITY, list(committed_parts(CommitLog(spark, out_dir)).values()))
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -102,11 +131,8 @@ def merge_death_reports(
             return
         quarantine = log.attempt_dir("quarantine", batch_id)
         batch.where(F.col("patient_id").isNull()).write.parquet(quarantine)
-        current = read_outcomes(spark, out_dir)
-        merged = death_outcomes(current.unionByName(batch.select(*current.columns)))
-        location = log.attempt_dir("outcomes", batch_id)
-        merged.write.parquet(location)
-        log.commit(batch_id, location, {"quarantine": quarantine})
+        known = batch.where(F.col("patient_id").isNotNull())
+        merge_into_parts(log, batch_id, "outcomes", "patient_id", known, schemas.MORTALITY, death_outcomes, {"quarantine": quarantine})
 
     query = (
         file_stream(spark, schemas.MORTALITY, source, glob, max_files_per_trigger)
@@ -132,10 +158,7 @@ def first_alerts(results: DataFrame) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = CommitLog(spark, out_dir).latest()
-    if latest is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA).parquet(latest["location"])
+    return read_parts(spark, ALERT_SCHEMA, list(committed_parts(CommitLog(spark, out_dir)).values()))
 
 
 def watch_lab_results(
@@ -148,9 +171,7 @@ def watch_lab_results(
         if log.applied(batch_id):
             return
         abnormal = load_lab_results(batch).where(abnormal_lab_predicate()).withColumnRenamed("result_ts", "first_ts")
-        location = log.attempt_dir("alerts", batch_id)
-        first_alerts(read_alerts(spark, out_dir).unionByName(abnormal)).write.parquet(location)
-        log.commit(batch_id, location)
+        merge_into_parts(log, batch_id, "alerts", "member_id", abnormal, ALERT_SCHEMA, first_alerts, {})
 
     query = (
         file_stream(spark, schemas.LAB_RESULTS, source, glob, max_files_per_trigger)

@@ -193,3 +193,17 @@ def test_merge_death_reports_keeps_earliest_across_batches(spark, tmp_path):
     ingest.merge_death_reports(spark, f"{src}/*", out, max_files_per_trigger=1)
     got = sorted(tuple(r) for r in ingest.read_outcomes(spark, out).collect())
     assert got == [("1", D("2010-01-15"), 1), ("2", D("2011-01-01"), 1)]
+
+
+def test_merge_leaves_other_parts_alone(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    first = [(str(i), D("2010-02-01"), 1) for i in range(40)]
+    _write_batches(spark, first, schemas.MORTALITY, str(src), [40])
+    ingest.merge_death_reports(spark, f"{src}/*", out)
+    before = ingest.committed_parts(ingest.CommitLog(spark, out))
+    spark.createDataFrame([("7", D("2009-01-01"), 1)], schemas.MORTALITY).write.parquet(f"{src}/part9")
+    ingest.merge_death_reports(spark, f"{src}/*", out)
+    after = ingest.committed_parts(ingest.CommitLog(spark, out))
+    assert before.keys() == after.keys() and sum(before[p] != after[p] for p in before) == 1
+    got = {r.patient_id: r.death_date for r in ingest.read_outcomes(spark, out).collect()}
+    assert got == {p: d for p, d, _ in first} | {"7": D("2009-01-01")}
