@@ -1,10 +1,11 @@
 """Near-duplicate documents by the words they share.
 
-Documents are posted under coordinates of their MinHash signatures.  Equal
-sets of shingles are one class from the start; what meets in a posting list
-is compared on its full sets, and only the links that join two components
-leave the task, so a large group of near copies never turns into all its
-pairs.
+Documents are posted under the coordinates of their MinHash signatures and
+the values there.  Equal sets of shingles are one class from the start.
+Documents that meet in a posting list count the coordinates in which they
+collide, and those with enough collisions are compared on their full sets.
+Only the links that join two components leave the task, so a large group of
+near copies never turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -17,16 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ehrflow.llm.components import mapped, smallest_reachable
-from ehrflow.llm.spans import keyed, shuffle_parts, written
+from ehrflow.llm.spans import keyed, shuffle_parts, whole_groups, written
 from ehrflow.llm.textblocks import Block, Fingerprints, fold_ascii, mix, runs_to_index, text_blocks
 
 SHINGLE = 5
 PERCENT = 80
-#: Lists a document is posted in.  Each stands for two signature coordinates, so two
-#: collisions make a candidate; texts of similarity 0.8 share none with a chance of 0.36 ** 14.
-LISTS = 14
-#: The first lists find nearly all links; in the others only those between components are left.
-TURNS = (3, LISTS)
+#: Coordinates of a signature, and in how many two documents must collide to be compared.
+#: Texts of similarity 0.8 collide in fewer with a chance of 2e-7.
+COORDINATES = 20
+MATCHES = 6
+#: The lists of the first coordinates find nearly all links; in the others only those between components are left.
+TURNS = (4, COORDINATES)
 #: Documents of a posting list that are compared in one task; longer lists are cut, and all pairs of parts compared.
 LIST_PART = 1500
 #: Parts by which a frequent posting list is spread when it meets its count.
@@ -75,31 +77,76 @@ class Shingler:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """Per row the size of its set, a 128-bit print of the set, and the lists it is posted in."""
+    """Per row the size of its set, a 128-bit print of the set, and its signature: a key for each coordinate and value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
-        factors = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 2 * LISTS).astype(np.uint64) | np.uint64(1)
+        factors = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, COORDINATES).astype(np.uint64) | np.uint64(1)
         for batch in batches:
             for block in text_blocks(batch.column(2)):
                 shingle, count = shingler(block)
                 some = np.flatnonzero(count)
                 at = (np.cumsum(count) - count)[some]
                 sums = np.zeros((2, len(count)), np.uint64)
-                lists = np.zeros((len(some), LISTS), np.uint64)
+                keys = np.zeros((len(some), COORDINATES), np.uint64)
                 if len(some):
                     sums[0, some] = np.add.reduceat(mix(shingle), at)
                     sums[1, some] = np.add.reduceat(mix(shingle ^ np.uint64(0x5DEECE66D)), at)
-                    least = [np.minimum.reduceat(shingle * f ^ (shingle * f >> np.uint64(32)), at) for f in factors]
-                    for i in range(LISTS):
-                        lists[:, i] = mix(mix(least[2 * i] + np.uint64(i)) + least[2 * i + 1])
-                offsets = np.concatenate([[0], np.cumsum((count > 0) * LISTS)]).astype(np.int32)
+                    for i, f in enumerate(factors):
+                        keys[:, i] = mix(mix(np.minimum.reduceat(shingle * f ^ (shingle * f >> np.uint64(32)), at)) + np.uint64(i))
+                offsets = np.concatenate([[0], np.cumsum((count > 0) * COORDINATES)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(count)), pa.array(count), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(pa.array(offsets), pa.array(lists.reshape(-1).view(np.int64)))],
-                    names=["doc_id", "n_shingles", "set1", "set2", "lists"],
+                    [batch.column(0).slice(block.first, len(count)), pa.array(count), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))],
+                    names=["doc_id", "n_shingles", "set1", "set2", "signature"],
                 )
 
-    return docs.select("doc_id", "print", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set1 bigint, set2 bigint, lists array<bigint>")
+    return docs.select("doc_id", "print", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set1 bigint, set2 bigint, signature array<bigint>")
+
+
+def in_shared_lists(posts: DataFrame) -> DataFrame:
+    """``posts`` (``doc_id``, ``list``, ``key``) with the ``size`` of their posting list; those alone in theirs go."""
+    sizes = posts.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
+    sizes = written(sizes.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), "posting-lists")
+    return posts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(sizes, ["key", "part"]).drop("part")
+
+
+def prefix_posts(posts: DataFrame, matches: int = MATCHES) -> DataFrame:
+    """The posts in which any two documents that collide ``matches`` times must meet at least once.
+
+    Lists are ordered from short to long.  The shortest one that two such
+    documents share has ``matches - 1`` more behind it, so the last
+    ``matches - 1`` lists of every document can be skipped, and documents in
+    fewer than ``matches`` shared lists go altogether.
+    """
+    of = in_shared_lists(posts).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("size", "key", "list"))).alias("lists"))
+    short = of.filter(F.size("lists") >= matches).select("doc_id", F.explode(F.slice("lists", F.lit(1), F.size("lists") - matches + 1)).alias("at"))
+    return in_shared_lists(written(short.select("doc_id", "at.list", "at.key"), "prefix-posts"))
+
+
+def colliding(signature: np.ndarray, task: np.ndarray, label: np.ndarray, matches: int) -> np.ndarray:
+    """Which rows collide in ``matches`` coordinates with a row of the same task and another label; tasks stand together."""
+    _, first, size = np.unique(task, return_index=True, return_counts=True)
+    end = np.repeat(first + size, size)
+    found, at, ahead = np.zeros(len(task), bool), np.arange(len(task)), 1
+    while len(at := at[at + ahead < end[at]]):
+        hit = at[((signature[at] == signature[at + ahead]).sum(1) >= matches) & (label[at] != label[at + ahead])]
+        found[hit] = found[hit + ahead] = True
+        ahead += 1
+    return found
+
+
+def candidates(members: DataFrame, matches: int = MATCHES) -> DataFrame:
+    """Of the members of each ``task`` (``doc_id``, ``label``, ``signature``) those with enough collisions to be compared."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "task"):
+            signature = table.column("signature").combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+            found = colliding(signature, table.column("task").to_numpy(), table.column("label").to_numpy(), matches)
+            yield from table.select(["task", "doc_id", "label"]).filter(pa.array(found)).to_batches()
+
+    parts = shuffle_parts(members.sparkSession)
+    rows = members.select("task", "doc_id", "label", "signature").repartition(parts, "task").sortWithinPartitions("task")
+    return rows.mapInArrow(run, "task bigint, doc_id bigint, label bigint")
 
 
 def joining_links(shingle: np.ndarray, count: np.ndarray, label: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -176,12 +223,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, percent: int = PERCEN
     docs = keyed(docs)
     sets = written(signatures(docs, words), "shingle-sets")
     same = ["n_shingles", "set1", "set2"]
-    classes = written(sets.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("lists").alias("lists")), "shingle-classes")
-    posts = classes.select(F.col("first").alias("doc_id"), F.posexplode("lists").alias("list", "key"))
-    # Sizes of the lists that hold more than one class.
-    shared = written(posts.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))), "posting-lists")
-    posts = posts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
-    posts = written(posts.join(shared, ["key", "part"]).select("list", "key", "doc_id", "size"), "shared-posts")
+    classes = written(sets.filter("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature")), "shingle-classes")
+    own = classes.select(F.col("first").alias("doc_id"), "signature")
+    posts = written(prefix_posts(own.select("doc_id", F.posexplode("signature").alias("list", "key"))), "shared-posts")
     texts = written(docs.join(posts.select("doc_id").distinct(), "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"]), "posted-texts")
     labels, links, low = None, None, 0
     for high in TURNS:
@@ -195,7 +239,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, percent: int = PERCEN
         other = F.explode(F.when(pieces == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), pieces - 1), lambda i: i != F.col("piece"))))
         members = members.withColumn("piece", piece).withColumn("other", other)
         members = members.withColumn("task", F.xxhash64("key", F.least("piece", "other"), F.greatest("piece", "other")))
-        new = links_in_lists(members.join(texts, "doc_id"), words, percent)
+        near = written(candidates(members.join(own, "doc_id")), "near-candidates")
+        new = links_in_lists(near.join(texts, "doc_id"), words, percent)
         links = written(new if links is None else links.unionByName(new), "near-links")
         labels = written(smallest_reachable(links), "near-components")
         low = high

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ehrflow.llm.spans import shuffle_parts, span, written
+from ehrflow.llm.spans import shuffle_parts, span, whole_groups, written
 from ehrflow.llm.textblocks import Block, Fingerprints, mix, text_blocks
 
 #: Bytes of the content-defined anchors; every string of ``LENGTH`` bytes holds one.
@@ -209,23 +209,6 @@ def contested_spans(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame
     return found.groupBy("doc_id", "print").agg(F.collect_list("span").alias("more"))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 20_000) -> Iterator[pa.Table]:
-    """Join sorted batches and cut them anew, about ``rows`` long, where the key changes."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) < rows:
-            continue
-        table = pa.Table.from_batches(held)
-        keys = table.column(key).to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if cut:
-            yield table.slice(0, cut).combine_chunks()
-        held = table.slice(cut).combine_chunks().to_batches()
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of ``keyed`` documents covered by a string of ``length`` bytes that also starts earlier.
 
