@@ -85,49 +85,38 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
 def best_completion(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:
     """Lengths that fill ``room`` with the least waste, longest first.
 
-    Depth-first branch and bound.  The first leaf is the best-fit filling,
-    and a branch is left once it cannot waste less than the best so far.
-    Taking longer pieces first skips fillings that others dominate: what fits
-    in the place of a longer piece can still be placed later.
+    Depth-first branch and bound that starts with the best-fit filling as the
+    best so far.  A branch is left once even all pieces it may still take
+    would waste no less.  Longer pieces are tried first and only a smaller
+    waste replaces the best, so a filling gives way to those that dominate it:
+    what fits in the place of a longer piece can still be placed later.
     """
-    if not lengths or room < lengths[-1]:
-        return []
-    best, least, steps = [], room, SEARCH_STEPS
-    used: dict[int, int] = {}
+    best = best_fit(counts, lengths, room)
+    waste = room - sum(best)
+    # A filling of very many short pieces is too deep to search; it wastes something only if the pieces run out.
+    if not waste or len(best) > 200:
+        return best
+    behind = np.cumsum([0, *(n * counts[n] for n in reversed(lengths))])[::-1].tolist()  # in all lengths from here on
     chosen: list[int] = []
-    low = lengths[-1]
-
-    def search(left: int, first: int) -> bool:
-        nonlocal best, least, steps
-        if left < least:
-            best, least = chosen[:], left
-        if left < low or least == 0:
-            return least == 0
-        if counts.get(left, 0) > used.get(left, 0) and left <= lengths[first]:
-            best, least = [*chosen, left], 0
-            return True
+    steps = SEARCH_STEPS
+
+    def search(left: int, first: int) -> None:
+        nonlocal best, waste, steps
+        if left < waste:
+            best, waste = chosen[:], left
         for i in range(first, len(lengths)):
-            size = lengths[i]
+            if not waste or steps <= 0 or left - behind[i] >= waste:
+                return
             steps -= 1
-            if steps < 0:
-                return True
-            if size > left or counts[size] <= used.get(size, 0):
-                continue
-            used[size] = used.get(size, 0) + 1
-            chosen.append(size)
-            done = search(left - size, i)
-            chosen.pop()
-            used[size] -= 1
-            if done:
-                return True
-        return False
-
-    # A filling of very many short pieces has next to no waste, and is too deep to search.
-    fit = best_fit(counts, lengths, room)
-    if len(fit) > 200:
-        return fit
+            size = lengths[i]
+            most = min(counts[size], left // size)
+            for take in range(most, 0, -1):
+                chosen.extend([size] * take)
+                search(left - take * size, i + 1)
+                del chosen[-take:]
+
     search(room, 0)
-    return best if room - sum(best) < room - sum(fit) else fit
+    return best
 
 
 def best_fit(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:
@@ -165,13 +154,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int, complete=best_compl
 
 
 def best_plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """The best-fit plan, or the completed one where that needs fewer sequences."""
-    fitted = plan_sequences(histogram, capacity, best_fit_filling)
-    bins = sum(times for _, times in fitted)
-    if bins * capacity - sum(n * c for n, c in histogram.items()) < capacity:
-        return fitted  # no plan can save a sequence
+    """The plan by completed fillings, or the best-fit one where that needs fewer sequences."""
     completed = plan_sequences(histogram, capacity)
-    return completed if sum(times for _, times in completed) < bins else fitted
+    bins = sum(times for _, times in completed)
+    if bins * capacity - sum(n * c for n, c in histogram.items()) < capacity:
+        return completed  # no plan can save a sequence
+    fitted = plan_sequences(histogram, capacity, best_fit_filling)
+    return fitted if sum(times for _, times in fitted) < bins else completed
 
 
 def best_fit_filling(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:

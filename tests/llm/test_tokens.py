@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ehrflow.llm.bpe import encode_documents
-from ehrflow.llm.packing import best_plan, pack_pieces, token_pieces
+from ehrflow.llm.packing import best_completion, best_plan, pack_pieces, token_pieces
 from ehrflow.llm.queries import vocabulary_text
 from ehrflow.llm.spans import written
 from tests.llm import brute
@@ -64,6 +64,19 @@ def test_completion_beats_best_fit():
         assert sum(filling) <= 13
 
 
+def test_completion_wastes_least():
+    draw = random.Random(1)
+    for _ in range(200):
+        lengths = sorted(draw.sample(range(3, 60), draw.randint(1, 7)), reverse=True)
+        counts, room = {n: draw.randint(1, 3) for n in lengths}, draw.randint(1, 120)
+        sums = {0}
+        for n in lengths:
+            for _ in range(counts[n]):
+                sums |= {s + n for s in sums if s + n <= room}
+        filling = best_completion(counts, lengths, room)
+        assert sum(filling) == max(sums) and all(filling.count(n) <= counts[n] for n in filling)
+
+
 def test_empty_tables_and_repeated_rows(spark):
     none = documents(spark).where("false")
     assert encode_documents(none, vocabulary_text()).count() == 0
