@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ehrflow.llm.components import mapped, smallest_reachable
 from ehrflow.llm.spans import keyed, shuffle_parts, whole_groups, written
-from ehrflow.llm.textblocks import Block, Fingerprints, fold_ascii, mix, runs_to_index, text_blocks
+from ehrflow.llm.textblocks import Block, Fingerprints, mix, runs_to_index, text_blocks, word_prints
 
 SHINGLE = 5
 PERCENT = 80
@@ -43,18 +43,7 @@ class Shingler:
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Shingles, document by document, and the number of each document."""
-        data = fold_ascii(block.data)
-        gap = np.ones(len(data) + 1, bool)
-        gap[:-1] = (data == 32) | (data >= 9) & (data <= 13)
-        opens = ~gap[:-1]
-        opens[1:] &= gap[:-2]
-        some = block.starts[block.starts < block.ends]
-        opens[some] = ~gap[some]
-        start = np.flatnonzero(opens)
-        row = np.searchsorted(block.ends, start, "right")
-        next_gap = np.flatnonzero(gap)
-        end = np.minimum(next_gap[np.searchsorted(next_gap, start)], block.ends[row])
-        word = mix(self.prints.ranges(self.prints.sums(data), start, end))
+        word, row = word_prints(block, self.prints)
         n, k = np.bincount(row, minlength=len(block.starts)), self.words
         shingle, size = word.copy(), len(word)
         reach = np.minimum(n[row], k)

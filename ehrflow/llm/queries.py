@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrflow.llm.bpe import encode_documents
-from ehrflow.llm.exact import exact_groups
+from ehrflow.llm.exact import exact_groups, fold_ascii_case
+from ehrflow.llm.fingerprints import edit_response, near_fingerprints
 from ehrflow.llm.labeller import extract_main_text, fit_labeller
 from ehrflow.llm.language import fit_languages, identify_languages
 from ehrflow.llm.lines import without_repeated_lines
+from ehrflow.llm.manifest import dataset_manifest
 from ehrflow.llm.neardup import near_duplicates
 from ehrflow.llm.neighbours import nearest_neighbours
 from ehrflow.llm.packing import pack_pieces, token_pieces
 from ehrflow.llm.quality import fit_quality, score_quality
 from ehrflow.llm.repeats import repeated_bytes
 from ehrflow.llm.spans import cut_spans, keyed, written
+from ehrflow.llm.whitening import whitened_vectors
 from ehrflow.session import table_path
 
 
@@ -89,3 +92,27 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and how they respond to edits; every hundredth document also counts its near ones.
+
+    ``near_documents`` is the number of other documents whose fingerprint
+    differs in three bits at most; it is null for the rest.
+    """
+    prints = written(edit_response(read_table(spark, data_dir, "documents")), "document-fingerprints")
+    asks = F.col("doc_id") % 100 == 0
+    near = near_fingerprints(prints.select("doc_id", "fingerprint"), asks).groupBy("query").agg((F.sum("documents") - 1).alias("near_documents"))
+    return prints.join(near, F.col("query") == F.when(asks, F.col("fingerprint")), "left").drop("query")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and which documents fail it after some texts were lower-cased."""
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    seen = {"text": F.when(tampered, fold_ascii_case(F.col("text"))).otherwise(F.col("text"))}
+    return dataset_manifest(read_table(spark, data_dir, "documents"), seen).drop("copied")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors on the 32 strongest principal components, each with variance 1."""
+    return whitened_vectors(read_table(spark, data_dir, "embeddings"))

@@ -95,6 +95,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def word_prints(block: Block, prints: Fingerprints) -> tuple[np.ndarray, np.ndarray]:
+    """A print of every word of a block, the case of A-Z aside, and the number of its document."""
+    data = fold_ascii(block.data)
+    gap = np.ones(len(data) + 1, bool)
+    gap[:-1] = (data == 32) | (data >= 9) & (data <= 13)
+    opens = ~gap[:-1]
+    opens[1:] &= gap[:-2]
+    some = block.starts[block.starts < block.ends]
+    opens[some] = ~gap[some]
+    start = np.flatnonzero(opens)
+    row = np.searchsorted(block.ends, start, "right")
+    next_gap = np.flatnonzero(gap)
+    end = np.minimum(next_gap[np.searchsorted(next_gap, start)], block.ends[row])
+    return mix(prints.ranges(prints.sums(data), start, end)), row
+
+
 def runs_to_index(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The numbers ``starts[i] .. starts[i] + counts[i] - 1`` for every i, in order."""
     total = int(counts.sum())
