@@ -101,9 +101,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     differs in three bits at most; it is null for the rest.
     """
     prints = written(edit_response(read_table(spark, data_dir, "documents")), "document-fingerprints")
-    asks = F.col("doc_id") % 100 == 0
-    near = near_fingerprints(prints.select("doc_id", "fingerprint"), asks).groupBy("query").agg((F.sum("documents") - 1).alias("near_documents"))
-    return prints.join(near, F.col("query") == F.when(asks, F.col("fingerprint")), "left").drop("query")
+    asks = F.coalesce(F.col("doc_id") % 100 == 0, F.lit(False))
+    near = near_fingerprints(prints.select("doc_id", "fingerprint"), asks).groupBy(F.col("query").alias("fingerprint")).agg((F.sum("documents") - 1).alias("near_documents"))
+    counted = prints.filter(asks).join(near, "fingerprint").select(*prints.columns, "near_documents")
+    return counted.unionByName(prints.filter(~asks), allowMissingColumns=True)
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
