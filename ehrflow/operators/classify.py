@@ -17,20 +17,25 @@ per sample and passed through a stable sigmoid.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from ehrflow.functions.columns import stable_sigmoid, unit_uniform
 from ehrflow.functions.kernels import sgd_pass
+from ehrflow.operators.fitting import fit_logistic, sparse_entries
+from ehrflow.operators.sums import add_matrices, collected, matrix_batch, summed_rows
+from ehrflow.session import ensure_checkpoint_dir
 from ehrflow.sources.models import MODEL_SCHEMA
 
 DEFAULT_CHUNK_ROWS = 500_000
+#: Weights in one row of a model that is added up by several tasks.
+MODEL_ROW = 4096
 
 
 def bag_samples(samples: DataFrame, n_models: int, ratio: float, seed: int = 6505) -> DataFrame:
@@ -97,20 +102,87 @@ def train_sgd_models(
     return spark.createDataFrame(data, MODEL_SCHEMA)
 
 
-def train_logistic_regression(rows: DataFrame, n_features: int, mu: float = 0.005) -> np.ndarray | None:
-    """Weights at the minimum of mean log loss plus ``mu`` times their squared sum, without intercept.
+def shard_of(shards: int, seed: int = 6505) -> Column:
+    """The shard of each patient, from a hash of its id."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:shard:"), F.col("patient_id")))
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % shards).cast("int")
 
-    Tasks add up gradients of their own rows, so no task needs all rows and
-    their order does not matter.  No rows: None.
+
+def train_sharded_sgd(
+    rows: DataFrame, n_features: int, shards: int = 8, rounds: int | None = None, eta: float = 0.01, mu: float = 0.0, penalty: str = "l2"
+) -> np.ndarray:
+    """Weights of one model that shards of the patients train side by side.
+
+    In each round every shard with rows makes one SGD pass over them, in the
+    order of patient ids, from the common weights; the mean of the shards'
+    weights is where the next round starts.  Each shard is one partition whose
+    rows stream through its task, and there are as many rounds as shards
+    unless given.  Without rows all weights are 0.
+    """
+    parts = (
+        rows.select(shard_of(shards).alias("shard"), "patient_id", "label", "indices", "values")
+        .repartitionById(shards, F.col("shard"))
+        .sortWithinPartitions("patient_id")
+        .select("label", "indices", "values")
+    )
+    ensure_checkpoint_dir(rows.sparkSession)
+    parts, weights = parts.checkpoint(), np.zeros(n_features)
+    for _ in range(rounds or shards):
+
+        def one_pass(batches: Iterator[pa.RecordBatch], start: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            w, seen = start.copy(), 0
+            for batch in batches:
+                seen += batch.num_rows
+                lists, x = batch.column("indices"), batch.column("values").flatten().to_numpy()
+                idx, at = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+                sgd_pass(w, ((y, idx[a:b], x[a:b]) for y, a, b in zip(batch.column("label").to_pylist(), at, at[1:])), eta, mu, penalty)
+            if seen:
+                # Rows of even width, so that several tasks share the work of adding up long models.
+                padded = np.append(w, np.zeros(-len(w) % MODEL_ROW))
+                yield matrix_batch(np.column_stack([padded.reshape(-1, MODEL_ROW), np.ones(len(padded) // MODEL_ROW)]))
+
+        total = collected(add_matrices(parts.mapInArrow(one_pass, "i int, row array<double>")))
+        if total is None:
+            break
+        weights = (total[:, :-1] / total[:, -1:]).reshape(-1)[:n_features]
+    return weights
+
+
+def train_logistic_regressions(rows: DataFrame, n_features: int, n_models: int = 1, mu: float = 0.005) -> dict[int, np.ndarray]:
+    """Weights of models at the minimum of mean log loss plus ``mu`` times their squared sum, without intercept.
+
+    ``rows`` has ``model_id``, ``label``, ``indices`` and ``values``; models
+    without rows are left out.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    own = rows.select("label", "indices", "values", F.array("model_id").alias("models")).checkpoint()
+    weights, count = fit_logistic(own, n_models, n_features, mu)
+    return {m: weights[m] for m in range(n_models) if count[m]}
+
+
+def cross_validated_losses(samples: DataFrame, n_features: int, candidates: tuple[float, ...], folds: int = 5, seed: int = 6505) -> np.ndarray | None:
+    """Mean log loss of every row under the model fitted without the row's fold, for each candidate ``mu``.
+
+    All models, one for each candidate and fold, are fitted in the same
+    passes.  Without rows: None.
     """
-    if not n_features or rows.isEmpty():
-        return None
-    vector = F.udf(lambda indices, values: Vectors.sparse(n_features, indices, values), VectorUDT())
-    data = rows.select(F.col("label").cast("double").alias("label"), vector("indices", "values").alias("features"))
-    model = LogisticRegression(
-        fitIntercept=False, standardization=False, regParam=2 * mu, family="binomial", maxIter=500, tol=1e-10
-    ).fit(data)
-    return model.coefficients.toArray()
+    ensure_checkpoint_dir(samples.sparkSession)
+    digest = F.md5(F.concat(F.lit(f"{seed}:fold:"), F.col("patient_id")))
+    fold = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % folds).cast("int")
+    rows = samples.select("label", "indices", "values", fold.alias("fold"))
+    # Model c * folds + f belongs to candidate c and learns from all folds but f.
+    models = F.filter(F.sequence(F.lit(0), F.lit(len(candidates) * folds - 1)), lambda m: m % folds != F.col("fold"))
+    rows = rows.withColumn("models", models).checkpoint()
+    weights, _ = fit_logistic(rows, len(candidates) * folds, n_features, np.repeat(candidates, folds))
+
+    def part(batch: pa.RecordBatch) -> np.ndarray:
+        at, idx, x = sparse_entries(batch)
+        y, own = batch.column("label").to_numpy().astype(np.float64), batch.column("fold").to_numpy()
+        z = [np.bincount(at, weights[c * folds + own[at], idx] * x, batch.num_rows) for c in range(len(candidates))]
+        return np.array([[(np.logaddexp(0, m) - y * m).sum() for m in z] + [batch.num_rows]])
+
+    total = collected(summed_rows(rows.select("label", "indices", "values", "fold"), part))
+    return None if total is None else total[0, :-1] / total[0, -1]
 
 
 def _features(samples: DataFrame) -> DataFrame:

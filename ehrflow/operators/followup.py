@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrflow.functions import codesets
+from ehrflow.functions.columns import parse_iso_instant
+from ehrflow.session import ensure_checkpoint_dir
 
 DAY_SECONDS = 86400
 
@@ -141,3 +145,65 @@ def cohort_report_by_year(events: DataFrame, outcomes: DataFrame, gap_days: int
         F.min("days").alias("min_days"),
         F.max("days").alias("max_days"),
     )
+
+
+def encounter_gaps(encounters: DataFrame, outcomes: DataFrame, as_of=None) -> DataFrame:
+    """Living members whose last visit lies further back than their usual interval between visits.
+
+    A visit is a day with an encounter.  Days are made distinct before they
+    are put in order, so a member has no more rows there than days.
+    """
+    visits = encounters.select("member_id", F.to_date(parse_iso_instant("encounter_datetime")).alias("day")).where("day is not null").distinct()
+    today = F.lit(as_of if as_of is not None else visits.agg(F.max("day")).first()[0]).cast("date")
+    since = F.datediff("day", F.lag("day").over(Window.partitionBy("member_id").orderBy("day")))
+    members = visits.where(F.col("day") <= today).select("member_id", "day", since.alias("since")).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.max("day").alias("last_visit"), F.percentile("since", F.lit(0.5)).alias("usual_days")
+    )
+    late = members.withColumn("days_since", F.datediff(today, "last_visit")).where((F.col("visits") >= 2) & (F.col("days_since") > F.col("usual_days")))
+    return late.join(outcomes.select(F.col("patient_id").alias("member_id")), "member_id", "left_anti")
+
+
+def drug_side_effect_signals(medications: DataFrame, diagnoses: DataFrame, max_days: int = 365) -> DataFrame:
+    """How many members first had a diagnosis after, and how many before, they first took a drug.
+
+    Only the first order of a drug and the first diagnosis of a code count, so
+    members meet as many rows as they have distinct drugs and codes.
+    """
+    orders = medications.where("drug is not null").groupBy("member_id", "drug").agg(F.min("order_ts").alias("order_ts")).where("order_ts is not null")
+    found = diagnoses.groupBy("member_id", "code").agg(F.min("dx_ts").alias("dx_ts")).where("dx_ts is not null")
+    micros = F.unix_micros("dx_ts") - F.unix_micros("order_ts")
+    near = (micros != 0) & (F.abs(micros) <= max_days * DAY_SECONDS * 1_000_000)
+    counts = orders.join(found, "member_id").where(near).groupBy("drug", "code").agg(
+        F.count_if(micros > 0).alias("after"), F.count_if(micros < 0).alias("before")
+    )
+    return counts.withColumn("ratio", F.when(F.col("before") > 0, F.col("after") / F.col("before")))
+
+
+def care_pathways(diagnoses: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Orders of diagnoses, two and more, that at least ``min_share`` of all members go through.
+
+    Pathways grow by one code at a time.  A member stays with a pathway as
+    the time of its last step, and meets only the frequent codes that it has
+    later; a longer pathway can be frequent only if the part before its last
+    step is, and the part after its first.
+    """
+    ensure_checkpoint_dir(diagnoses.sparkSession)
+    firsts = diagnoses.where("dx_ts is not null").groupBy("member_id", "code").agg(F.min("dx_ts").alias("at"))
+    members = firsts.select("member_id").distinct().count()
+    enough = F.col("patients") >= F.lit(min_share) * members - 1e-9 * members
+    common = firsts.groupBy("code").agg(F.count(F.lit(1)).alias("patients")).where(enough).select("code")
+    steps = firsts.join(common, "code", "left_semi").select("member_id", F.col("code").alias("next"), F.col("at").alias("next_at")).checkpoint()
+    held = steps.select("member_id", F.array("next").alias("pathway"), F.col("next_at").alias("at"))
+    known, found = None, []
+    while True:
+        longer = held.join(steps, "member_id").where(F.col("next_at") > F.col("at"))
+        if known is not None:
+            # What follows the first step must be frequent too.
+            tail = known.select(F.col("pathway").alias("tail"))
+            longer = longer.withColumn("tail", F.concat(F.expr("slice(pathway, 2, size(pathway) - 1)"), F.array("next"))).join(tail, "tail", "left_semi")
+        longer = longer.select("member_id", F.concat("pathway", F.array("next")).alias("pathway"), F.col("next_at").alias("at"))
+        known = longer.groupBy("pathway").agg(F.count(F.lit(1)).alias("patients")).where(enough).checkpoint()
+        found.append(known)
+        if known.isEmpty():
+            return reduce(DataFrame.unionByName, found).withColumn("share", F.col("patients") / F.lit(float(members)))
+        held = longer.join(known.select("pathway"), "pathway", "left_semi").checkpoint()

@@ -132,28 +132,43 @@ def abnormal_labs(labs: DataFrame, rules=codesets.ABNORMAL_LAB_RULES) -> DataFra
     return labs.where(abnormal_lab_predicate(rules)).select("member_id").distinct()
 
 
+def related_predicate():
+    return F.col("code").isin(codesets.RELATED_DX) | F.col("code").contains(codesets.RELATED_DX_SUBSTRING)
+
+
 def related_diagnoses(diagnoses: DataFrame) -> DataFrame:
-    related = F.col("code").isin(codesets.RELATED_DX) | F.col("code").contains(codesets.RELATED_DX_SUBSTRING)
-    return diagnoses.where(related).select("member_id").distinct()
+    return diagnoses.where(related_predicate()).select("member_id").distinct()
 
 
 def phenotype_controls(tested: DataFrame, abnormal: DataFrame, related: DataFrame) -> DataFrame:
     return tested.join(abnormal, "member_id", "left_anti").join(related, "member_id", "left_anti")
 
 
-def phenotype_labels(
-    diagnoses: DataFrame, medications: DataFrame, labs: DataFrame, cases: DataFrame, controls: DataFrame
-) -> DataFrame:
-    """1 case, 2 control, 3 anyone else seen in any of the three sources."""
-    population = (
-        diagnoses.select("member_id")
-        .unionByName(medications.select("member_id"))
-        .unionByName(labs.select("member_id"))
-        .distinct()
+def member_flags(diagnoses: DataFrame, medications: DataFrame, labs: DataFrame, sets: dict | None = None) -> DataFrame:
+    """What the phenotype rules ask of every member in the three sources, one row each.
+
+    Every source is read once: its rows turn into flags, and one aggregation
+    over all of them combines the flags of a member before they are shuffled.
+    """
+    sets = sets or codesets.DIABETES_SETS
+    seen = lambda column, name: F.col(column).isin(sets[name]).alias(name)
+    first = lambda name: F.when(F.col("drug").isin(sets[name]), F.col("order_ts")).alias(f"first_{name}")
+    rows = diagnoses.select("member_id", seen("code", "t1_dx"), seen("code", "t2_dx"), related_predicate().alias("related"))
+    rows = rows.unionByName(
+        medications.select("member_id", seen("drug", "t1_drug"), seen("drug", "t2_drug"), first("t1_drug"), first("t2_drug")), allowMissingColumns=True
+    ).unionByName(
+        labs.select("member_id", F.col("test").contains(codesets.GLUCOSE_TEST_SUBSTRING).alias("tested"), abnormal_lab_predicate().alias("abnormal")),
+        allowMissingColumns=True,
     )
-    tagged = (
-        population.join(cases.select("member_id", F.lit(1).alias("_case")), "member_id", "left")
-        .join(controls.select("member_id", F.lit(2).alias("_control")), "member_id", "left")
+    flags = ("t1_dx", "t2_dx", "t1_drug", "t2_drug", "related", "tested", "abnormal")
+    return rows.groupBy("member_id").agg(
+        *[F.coalesce(F.bool_or(f), F.lit(False)).alias(f) for f in flags], *[F.min(f"first_{d}").alias(f"first_{d}") for d in ("t1_drug", "t2_drug")]
     )
-    label = F.coalesce(F.col("_case"), F.col("_control"), F.lit(3)).cast("int")
-    return tagged.select("member_id", label.alias("label"))
+
+
+def phenotype_labels(flags: DataFrame) -> DataFrame:
+    """1 case, 2 control, 3 anyone else, by the rules of ``phenotype_cases`` and ``phenotype_controls``."""
+    t2_first = F.coalesce(F.col("first_t2_drug") <= F.col("first_t1_drug"), F.lit(False))
+    case = F.col("t2_dx") & ~F.col("t1_dx") & (~F.col("t1_drug") | ~F.col("t2_drug") | t2_first)
+    control = F.col("tested") & ~F.col("abnormal") & ~F.col("related")
+    return flags.select("member_id", F.when(case, 1).when(control, 2).otherwise(3).cast("int").alias("label"))

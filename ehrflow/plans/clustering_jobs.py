@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from ehrflow.plans import phenotype_jobs as pj
 from ehrflow.plans.common import write_parquet
 from ehrflow.session import ensure_checkpoint_dir, new_run_dir
 from ehrflow.streaming import kmeans as skm
+from ehrflow.streaming.commits import CommitLog
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +90,18 @@ def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_clusters(spark: SparkSession, points: DataFrame, out_dir: str) -> DataFrame:
     """Write the projection as a table, stream it through streaming k-means, assign everyone.
 
-    A run that finds the points of an earlier one in ``out_dir`` goes on with them.
+    A run that finds the finished points of an earlier one in ``out_dir`` goes
+    on with them; an unfinished attempt has a folder of its own and is never read.
     """
-    try:
-        table = spark.read.parquet(f"{out_dir}/points")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        table = write_parquet(points, f"{out_dir}/points")
+    log = CommitLog(spark, f"{out_dir}/projection")
+    if log.latest() is None:
+        location = log.attempt_dir("points", 0)
+        points.write.parquet(location)
+        log.commit(0, location)
+    source = log.latest()["location"]
+    table = spark.read.schema(points.schema).parquet(source)
     init = skm.initial_centres(table)
-    centres, _ = skm.run_streaming_kmeans(spark, f"{out_dir}/points", table.schema, f"{out_dir}/state", init)
+    centres, _ = skm.run_streaming_kmeans(spark, source, table.schema, f"{out_dir}/state", init)
     return skm.assign(table, centres)
 
 
@@ -162,7 +164,7 @@ def cluster_purity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.cluster_purity(cluster_contingency(spark, data_dir))
 
 
-def clustering_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clustering_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None, nmf_iterations: int = 100) -> DataFrame:
     """Purity of four clusterings on all and on filtered features: eight rows."""
     out_dir = out_dir or new_run_dir(spark, "clustering_comparison")
     labels = write_parquet(pj.build_labels(spark, data_dir), f"{out_dir}/phenotype_labels")
@@ -174,7 +176,7 @@ def clustering_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
     results = []
     for name, feats in feature_sets.items():
         points = write_parquet(projection(spark, data_dir, feats), f"{out_dir}/{name}/pcs")
-        _, w, _, _ = nmf_run(spark, data_dir, feats)
+        _, w, _, _ = nmf_run(spark, data_dir, feats, nmf_iterations)
         assignments = {
             "kmeans": cl.kmeans_clusters(points),
             "gaussian_mixture": cl.gaussian_mixture_clusters(points).select("member_id", "cluster"),

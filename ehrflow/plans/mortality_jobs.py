@@ -234,3 +234,13 @@ TRAIN_TEST_SPLIT_SQL = (
 MORTALITY_DATASET_SQL = "WITH " + _INDEXED + """
 SELECT s.patient_id, s.label, CASE WHEN p.u <= 0.2 THEN 'test' ELSE 'train' END AS split, s.line
 FROM samples s JOIN split p USING (patient_id)"""
+MORTALITY_DATASET_TRAIN_FITTED_SQL = "WITH " + _INDEXED + """,
+sets AS (SELECT patient_id, CASE WHEN u <= 0.2 THEN 'test' ELSE 'train' END AS split FROM split),
+fitted AS (
+    SELECT event_id, max(events) AS most, row_number() OVER (ORDER BY event_id) - 1 AS idx
+    FROM counts JOIN sets USING (patient_id) WHERE split = 'train' GROUP BY event_id),
+own AS (
+    SELECT patient_id, string_agg(printf('%d:%.6f', idx, floor(events / most * 1e6 + 0.5) / 1e6), ' ' ORDER BY idx) AS features
+    FROM counts JOIN fitted USING (event_id) GROUP BY patient_id)
+SELECT patient_id, label, split, CAST(label AS VARCHAR) || coalesce(' ' || features, '') AS line
+FROM labels JOIN sets USING (patient_id) LEFT JOIN own USING (patient_id)"""

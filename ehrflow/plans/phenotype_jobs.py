@@ -77,10 +77,7 @@ def phenotype_controls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    dx, meds, lab = diagnoses(spark, data_dir), medications(spark, data_dir), labs(spark, data_dir)
-    cases = ph.phenotype_cases(ph.code_set_patients(dx, meds), ph.first_exposure_order(meds))
-    controls = ph.phenotype_controls(ph.glucose_tested(lab), ph.abnormal_labs(lab), ph.related_diagnoses(dx))
-    return ph.phenotype_labels(dx, meds, lab, cases, controls)
+    return ph.phenotype_labels(ph.member_flags(diagnoses(spark, data_dir), medications(spark, data_dir), labs(spark, data_dir)))
 
 
 def phenotype_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -148,7 +145,27 @@ abnormal AS (SELECT DISTINCT member_id FROM labs WHERE {abnormal}),
 related AS (SELECT DISTINCT member_id FROM dx WHERE code IN ({_sql_list(cs.RELATED_DX)}) OR contains(code, '250')),
 controls AS (SELECT member_id FROM tested WHERE member_id NOT IN (SELECT member_id FROM abnormal)
              AND member_id NOT IN (SELECT member_id FROM related)),
-population AS (SELECT member_id FROM dx UNION SELECT member_id FROM meds UNION SELECT member_id FROM labs)"""
+population AS (SELECT member_id FROM dx UNION SELECT member_id FROM meds UNION SELECT member_id FROM labs),
+features AS (
+    SELECT member_id, 'diagnostic' AS domain, code AS feature, CAST(count(*) AS DOUBLE) AS value FROM dx GROUP BY member_id, code
+    UNION ALL SELECT member_id, 'medication', drug, CAST(count(*) AS DOUBLE) FROM meds WHERE drug IS NOT NULL GROUP BY member_id, drug
+    UNION ALL SELECT member_id, 'lab', test, avg(value) FROM labs GROUP BY member_id, test),
+starts AS (
+    SELECT member_id, drug, min(order_ts) AS started FROM meds
+    WHERE order_ts IS NOT NULL AND drug IN ({_sql_list(cs.T2_DRUGS)}) GROUP BY member_id, drug),
+sugar AS (SELECT member_id, result_ts, value FROM labs WHERE result_ts IS NOT NULL AND test IN ('hba1c', 'hemoglobin a1c')),
+response AS (
+    SELECT drug, member_id, arg_max(value, (result_ts, value)) FILTER (result_ts <= started) AS before,
+           arg_min(value, (result_ts, -value)) FILTER (epoch_us(result_ts) - epoch_us(started) >= 90 * 86400000000) AS after
+    FROM starts JOIN sugar USING (member_id) GROUP BY drug, member_id),
+people AS (
+    SELECT subject_id, CAST(subject_id AS VARCHAR) AS member_id, sex, CAST(try_strptime(dob, '%Y-%m-%d %H:%M:%S') AS DATE) AS born
+    FROM patients WHERE sex IS NOT NULL AND try_strptime(dob, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+      AND regexp_full_match(dob, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')),
+matches AS (
+    SELECT a.subject_id AS case_id, b.subject_id AS control_id, CAST(abs(a.born - b.born) AS INT) AS days_apart
+    FROM people a JOIN people b ON a.sex = b.sex AND abs(a.born - b.born) <= 365
+    WHERE a.member_id IN (SELECT member_id FROM cases WHERE path IS NOT NULL) AND b.member_id IN (SELECT member_id FROM controls))"""
 
 
 def reference_sql() -> dict[str, str]:
@@ -172,4 +189,20 @@ def reference_sql() -> dict[str, str]:
         "medication_features": cte
         + "SELECT member_id, drug, CAST(count(*) AS DOUBLE) AS value FROM meds WHERE drug IS NOT NULL GROUP BY member_id, drug",
         "lab_features": cte + "SELECT member_id, test, avg(value) AS value FROM labs GROUP BY member_id, test",
+        "encounter_diagnoses": cte + "SELECT member_id, dx_ts, code FROM dx",
+        "all_features": cte + "SELECT * FROM features",
+        "filtered_features": cte
+        + """SELECT * FROM features WHERE EXISTS (
+                 SELECT 1 FROM code_filters WHERE lower(entry) = lower(feature)
+                 AND list_name = CASE domain WHEN 'diagnostic' THEN 'icd9' WHEN 'medication' THEN 'med' ELSE 'lab' END)""",
+        "lab_features_latest": cte
+        + """SELECT member_id, test, avg(value) AS mean_value,
+                    arg_max(value, (result_ts, value)) FILTER (result_ts IS NOT NULL) AS latest_value, max(result_ts) AS latest_ts
+             FROM labs GROUP BY member_id, test""",
+        "treatment_response": cte
+        + """SELECT drug, count(*) AS patients, avg(before) AS avg_before, avg(after) AS avg_after, avg(after - before) AS avg_change
+             FROM response WHERE before IS NOT NULL AND after IS NOT NULL GROUP BY drug""",
+        "matched_controls": cte
+        + """SELECT case_id, CAST(rank AS INT) AS rank, control_id, days_apart FROM (
+                 SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY days_apart, control_id) AS rank FROM matches) WHERE rank <= 5""",
     }

@@ -114,7 +114,7 @@ def mortality_model_eval(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def saved_members(spark: SparkSession, weights: dict, path: str) -> DataFrame:
     """Write ``{model id: weights}`` as a model table and read it back."""
-    rows = [(m, j, float(x)) for m, w in weights.items() if w is not None for j, x in enumerate(w)]
+    rows = [(m, j, float(x)) for m, w in weights.items() for j, x in enumerate(w)]
     save_models(spark.createDataFrame(rows, MODEL_SCHEMA), path)
     return load_models(spark, path)
 
@@ -122,7 +122,8 @@ def saved_members(spark: SparkSession, weights: dict, path: str) -> DataFrame:
 def train_logistic_regression(spark: SparkSession, data_dir: str, mu: float = 0.005, out_dir: str | None = None) -> DataFrame:
     """Logistic regression on all training patients at its unique optimum, with odds ratios."""
     prep = _prepared(spark, data_dir, "train_logistic_regression", out_dir)
-    model = saved_members(spark, {0: clf.train_logistic_regression(prep.train, prep.n_features, mu)}, f"{prep.out_dir}/model")
+    rows = prep.train.withColumn("model_id", F.lit(0))
+    model = saved_members(spark, clf.train_logistic_regressions(rows, prep.n_features, mu=mu), f"{prep.out_dir}/model")
     return model.select("idx", "weight", F.exp("weight").alias("odds_ratio"))
 
 
@@ -140,6 +141,31 @@ def mortality_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Train and save an ensemble, then score every living patient with what was saved."""
     prep = _prepared(spark, data_dir, "mortality_risk_scores", out_dir)
     rows = prep.train.join(clf.bag_samples(prep.train, ENSEMBLE_MODELS, ENSEMBLE_RATIO), "patient_id")
-    weights = {m: clf.train_logistic_regression(rows.where(F.col("model_id") == m), prep.n_features) for m in range(ENSEMBLE_MODELS)}
+    weights = clf.train_logistic_regressions(rows, prep.n_features, ENSEMBLE_MODELS)
     members = saved_members(spark, weights, f"{prep.out_dir}/members")
     return write_parquet(score_living(prep.train.unionByName(prep.test), members), f"{prep.out_dir}/risk_scores")
+
+
+def train_logistic_sharded(
+    spark: SparkSession, data_dir: str, shards: int = 8, rounds: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """One logistic model trained on shards of the patients side by side, for training sets too large for one pass in order."""
+    prep = _prepared(spark, data_dir, "train_logistic_sharded", out_dir)
+    weights = clf.train_sharded_sgd(prep.train, prep.n_features, shards, rounds)
+    return saved_members(spark, {0: weights}, f"{prep.out_dir}/model").select("idx", "weight")
+
+
+def mortality_model_selection(
+    spark: SparkSession, data_dir: str, candidates: tuple[float, ...] = (0.00001, 0.0001, 0.001, 0.01), folds: int = 5, out_dir: str | None = None
+) -> DataFrame:
+    """Held-out loss of the mortality model for each strength of regularisation; the best one is refitted and saved."""
+    prep = _prepared(spark, data_dir, "mortality_model_selection", out_dir)
+    losses = clf.cross_validated_losses(prep.train, prep.n_features, candidates, folds)
+    schema = "mu DOUBLE, loss DOUBLE, chosen BOOLEAN"
+    if losses is None:
+        return write_parquet(spark.createDataFrame([], schema), f"{prep.out_dir}/losses")
+    chosen = min(zip(candidates, losses), key=lambda c: (c[1], -c[0]))[0]
+    best = clf.train_logistic_regressions(prep.train.withColumn("model_id", F.lit(0)), prep.n_features, mu=chosen)
+    saved_members(spark, best, f"{prep.out_dir}/model")
+    rows = [(mu, float(loss), mu == chosen) for mu, loss in zip(candidates, losses)]
+    return write_parquet(spark.createDataFrame(rows, schema), f"{prep.out_dir}/losses")

@@ -42,3 +42,23 @@ def abnormal_lab_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     source, glob = stream_source(spark, data_dir, "lab_results")
     ingest.watch_lab_results(spark, source, out_dir, glob=glob)
     return ingest.read_alerts(spark, out_dir)
+
+
+def care_episodes(spark: SparkSession, data_dir: str, gap_days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """Periods in which a patient is seen again and again without a long break."""
+    out_dir = out_dir or new_run_dir(spark, "care_episodes")
+    source, glob = stream_source(spark, data_dir, "clinical_events")
+    ingest.follow_episodes(spark, source, out_dir, gap_days, glob=glob)
+    return ingest.read_episodes(spark, out_dir)
+
+
+# Reference SQL (DuckDB dialect); tests compare the job with it.
+
+CARE_EPISODES_SQL = """
+WITH days AS (
+    SELECT DISTINCT patient_id, event_date AS day FROM clinical_events
+    WHERE event_date IS NOT NULL AND regexp_full_match(event_id, '(DIAG|LAB|DRUG)[0-9]+')),
+breaks AS (SELECT *, CASE WHEN day - lag(day) OVER (PARTITION BY patient_id ORDER BY day) <= 30 THEN 0 ELSE 1 END AS opens FROM days),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY patient_id ORDER BY day) AS episode FROM breaks)
+SELECT patient_id, min(day) AS start_date, max(day) AS end_date, count(*) AS encounters FROM numbered GROUP BY patient_id, episode
+"""

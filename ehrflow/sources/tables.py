@@ -1,11 +1,11 @@
-"""Typed scans of the Parquet input tables."""
+"""Typed scans of the Parquet input tables, and tables that jobs write for their own later steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ehrflow import schemas
-from ehrflow.session import table_path
+from ehrflow.session import new_run_dir, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +17,10 @@ def register(df: DataFrame, view_name: str) -> DataFrame:
     """Register ``df`` for SQL use under ``view_name`` and return it."""
     df.createOrReplaceTempView(view_name)
     return df
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write a table that later steps read more than once to the shared folder, and read it back."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,8 +4,8 @@
 validation, ``dropDuplicates`` over a 128-bit print of all five columns
 (the state store keeps prints, not rows) and file sinks, whose commit
 protocol appends each batch exactly once; no watermark, so late rows are
-never dropped.  ``merge_death_reports`` and ``watch_lab_results`` upsert
-each micro-batch into a versioned table through ``foreachBatch`` and a
+never dropped.  ``merge_death_reports``, ``watch_lab_results`` and
+``follow_episodes`` upsert each micro-batch into a versioned table through ``foreachBatch`` and a
 commit log.  The table lies in parts by a hash of its key, and a batch
 rewrites only the parts that hold its keys.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ehrflow import schemas
@@ -24,6 +24,7 @@ from ehrflow.operators.phenotype import abnormal_lab_predicate, load_lab_results
 from ehrflow.streaming.commits import CommitLog
 
 ALERT_SCHEMA = "member_id STRING, test STRING, first_ts TIMESTAMP, value DOUBLE"
+EPISODE_SCHEMA = "patient_id STRING, days ARRAY<DATE>"
 #: Parts of a merged table.
 TABLE_PARTS = 16
 EVENT_COLUMNS = ["patient_id", "event_id", "event_description", "event_date", "value"]
@@ -181,3 +182,47 @@ def watch_lab_results(
         .start()
     )
     query.awaitTermination()
+
+
+def episodes(rows: DataFrame, gap_days: int) -> DataFrame:
+    """Join the days of care in ``rows`` to episodes whose neighbouring days lie at most ``gap_days`` apart."""
+    days = rows.select("patient_id", F.explode("days").alias("day")).distinct()
+    in_order = Window.partitionBy("patient_id").orderBy("day")
+    opens = F.coalesce(F.datediff("day", F.lag("day").over(in_order)) > gap_days, F.lit(True))
+    numbered = days.withColumn("opens", opens.cast("int")).withColumn("episode", F.sum("opens").over(in_order))
+    return numbered.groupBy("patient_id", "episode").agg(F.array_sort(F.collect_list("day")).alias("days")).select("patient_id", "days")
+
+
+def read_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The episodes of all committed batches."""
+    rows = read_parts(spark, EPISODE_SCHEMA, list(committed_parts(CommitLog(spark, out_dir)).values()))
+    return rows.select(
+        "patient_id", F.element_at("days", 1).alias("start_date"), F.element_at("days", -1).alias("end_date"), F.size("days").cast("bigint").alias("encounters")
+    )
+
+
+def follow_episodes(
+    spark: SparkSession, source: str, out_dir: str, gap_days: int = 30, glob: str | None = None, max_files_per_trigger: int | None = None
+) -> None:
+    """Keep the episodes of care up to date with each batch of events, however late they come.
+
+    An episode keeps its distinct days, so a late day can extend it or join it
+    to the next; a patient has no more of them than days on record.
+    """
+    log = CommitLog(spark, out_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if log.applied(batch_id):
+            return
+        valid = valid_event_flag(batch).where(F.col("reason").isNull()).select("patient_id", "event_date").distinct()
+        days = valid.select("patient_id", F.array("event_date").alias("days"))
+        merge_into_parts(log, batch_id, "episodes", "patient_id", days, EPISODE_SCHEMA, lambda rows: episodes(rows, gap_days), {})
+
+    query = (
+        file_stream(spark, schemas.CLINICAL_EVENTS, source, glob, max_files_per_trigger)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/episodes")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

@@ -61,14 +61,17 @@ def test_local_folders_are_refused_on_a_cluster():
         refuse_local_folder("spark://host:7077", "file:/warehouse")
 
 
-def test_logistic_regression_reaches_the_optimum(spark):
+def test_logistic_regressions_reach_their_optima(spark):
     draw = np.random.Generator(np.random.PCG64(3))
     x, mu = draw.random((60, 3)), 0.005
-    y = (x @ [2, -3, 1] + draw.normal(0, 0.3, 60) > 0).astype(int)
-    rows = spark.createDataFrame([(int(a), [0, 1, 2], b.tolist()) for a, b in zip(y, x)], "label int, indices array<int>, values array<double>")
-    w = classify.train_logistic_regression(rows, 3, mu)
-    gradient = x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(x) + 2 * mu * w
-    assert np.abs(gradient).max() < 1e-5
+    x[:, 2] = 0.5  # the same in all rows, and yet it takes a weight
+    y = (x @ [2, -3, 4] + draw.normal(0, 0.3, 60) > 1.5).astype(int)
+    rows = [(m, int(a), [0, 1, 2], b.tolist()) for m, n in ((0, 60), (2, 40)) for a, b in zip(y[:n], x)]
+    models = classify.train_logistic_regressions(spark.createDataFrame(rows, "model_id int, label int, indices array<int>, values array<double>"), 3, 3, mu)
+    assert set(models) == {0, 2}
+    for m, n in ((0, 60), (2, 40)):
+        gradient = x[:n].T @ (1 / (1 + np.exp(-x[:n] @ models[m])) - y[:n]) / n + 2 * mu * models[m]
+        assert np.abs(gradient).max() < 2e-6 and abs(models[m][2]) > 0.1
 
 
 def test_survival_example(spark):

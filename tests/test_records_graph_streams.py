@@ -83,8 +83,9 @@ def test_phenotype_paths(spark):
     labs = ph.load_lab_results(spark.createDataFrame(PHENOTYPE_LABS, schemas.LAB_RESULTS))
     cases = ph.phenotype_cases(ph.code_set_patients(dx, meds), ph.first_exposure_order(meds))
     controls = ph.phenotype_controls(ph.glucose_tested(labs), ph.abnormal_labs(labs), ph.related_diagnoses(dx))
-    labels = {r.member_id: r.label for r in ph.phenotype_labels(dx, meds, labs, cases, controls).collect()}
+    labels = {r.member_id: r.label for r in ph.phenotype_labels(ph.member_flags(dx, meds, labs)).collect()}
     assert labels == {"1": 1, "2": 1, "3": 1, "4": 1, "5": 3, "6": 3, "7": 2, "8": 3, "9": 3, "10": 3, "11": 2, "12": 3}
+    assert {r.member_id for r in controls.collect()} == {m for m, label in labels.items() if label == 2}
     paths = {r.member_id: r.path for r in cases.collect()}
     assert paths == {"1": "A", "2": "B", "3": "C", "4": "C"}
 

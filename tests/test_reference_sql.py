@@ -6,9 +6,11 @@ import pytest
 
 from ehrflow.plans import cohort_jobs as cj
 from ehrflow.plans import clustering_jobs as clj
+from ehrflow.plans import followup_jobs as fj
 from ehrflow.plans import graph_jobs as gj
 from ehrflow.plans import mortality_jobs as mj
 from ehrflow.plans import phenotype_jobs as pj
+from ehrflow.plans import streaming_jobs as sj
 from tests.oracle import assert_same, duck
 
 PHENOTYPE_SQL = pj.reference_sql()
@@ -46,6 +48,16 @@ CASES = [
     ("diagnosis_features", clj.diagnosis_features, PHENOTYPE_SQL["diagnosis_features"]),
     ("medication_features", clj.medication_features, PHENOTYPE_SQL["medication_features"]),
     ("lab_features", clj.lab_features, PHENOTYPE_SQL["lab_features"]),
+    ("encounter_diagnoses", pj.encounter_diagnoses, PHENOTYPE_SQL["encounter_diagnoses"]),
+    ("all_features", clj.all_features, PHENOTYPE_SQL["all_features"]),
+    ("filtered_features", clj.filtered_features, PHENOTYPE_SQL["filtered_features"]),
+    ("lab_features_latest", fj.lab_features_latest, PHENOTYPE_SQL["lab_features_latest"]),
+    ("treatment_response", fj.treatment_response, PHENOTYPE_SQL["treatment_response"]),
+    ("matched_controls", fj.matched_controls, PHENOTYPE_SQL["matched_controls"]),
+    ("encounter_gaps", fj.encounter_gaps, fj.ENCOUNTER_GAPS_SQL),
+    ("drug_side_effect_signals", fj.drug_side_effect_signals, fj.DRUG_SIDE_EFFECT_SIGNALS_SQL),
+    ("care_episodes", sj.care_episodes, sj.CARE_EPISODES_SQL),
+    ("mortality_dataset_train_fitted", mj.mortality_dataset_train_fitted, mj.MORTALITY_DATASET_TRAIN_FITTED_SQL),
     ("load_graph_records", gj.load_graph_records, gj.LOAD_GRAPH_RECORDS_SQL),
     ("latest_records", gj.latest_records, gj.LATEST_RECORDS_SQL),
     ("graph_vertices", gj.graph_vertices, gj.GRAPH_VERTICES_SQL),
