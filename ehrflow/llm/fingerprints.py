@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ehrflow.llm.spans import shuffle_parts, written
+from ehrflow.llm.spans import shuffle_parts
 from ehrflow.llm.textblocks import BLOCK_ROWS, Block, Fingerprints, mix, text_blocks, word_prints
+from ehrflow.sources.tables import written
 
 BITS = 128
 LANES = BITS // 8

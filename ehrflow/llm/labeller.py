@@ -11,15 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ehrflow.llm.layouts import made_page
+from ehrflow.llm.layouts import made_page, texts_by_role
 from ehrflow.llm.pageblocks import PageBlock, page_blocks
 from ehrflow.llm.textfeatures import drawn
 
-PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 1024, 256, 16
+PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 1024, 2048, 16
 #: Pages whose texts fill the training layouts, and the number of layouts.
 SAMPLE_PAGES, LAYOUTS = 200, 900
 #: Blocks labelled at once; a longer page is still labelled in one piece.
 BATCH_BLOCKS = 20_000
+#: Blocks whose inputs are spelled out at once.
+DENSE_BLOCKS = 2048
 
 
 def bucket(name: str, size: int) -> int:
@@ -27,7 +29,7 @@ def bucket(name: str, size: int) -> int:
 
 
 def block_inputs(block: PageBlock, known: dict) -> list[int]:
-    """Feature numbers of a block: its path, its nearest elements, hashed words, length and links."""
+    """Feature numbers of a block: its path, its nearest elements, all its words hashed, length and links."""
     key = block.path
     path = known.get(key)
     if path is None:
@@ -36,9 +38,9 @@ def block_inputs(block: PageBlock, known: dict) -> list[int]:
         path = known[key] = [bucket(n, PATH_BUCKETS) for n in sorted(names | near)]
         if len(known) > 50_000:
             known.clear()
-    words = sorted({w.lower() for w in block.text.split()[:5]})
+    words = {PATH_BUCKETS + bucket(w, WORD_BUCKETS) for w in set(block.text.lower().split())}
     numbers = PATH_BUCKETS + WORD_BUCKETS
-    return [*path, *(PATH_BUCKETS + bucket(w, WORD_BUCKETS) for w in words), numbers + min(9, len(block.text).bit_length()), numbers + 10 + int(3 * block.linked)]
+    return [*path, *words, numbers + min(9, len(block.text).bit_length()), numbers + 10 + int(3 * block.linked)]
 
 
 INPUTS = PATH_BUCKETS + WORD_BUCKETS + 14
@@ -63,32 +65,39 @@ class BlockLabeller:
         self.w["offset"] = np.zeros(1, np.float32)
 
     @staticmethod
-    def padded(pages: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Flat feature numbers, the cell of each, the mask of real cells, and the shape's backward order."""
+    def padded(pages: list[list[list[int]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cell of each block, the mask of real cells, and the shape's backward order."""
         longest = max(map(len, pages))
         size = np.array([len(p) for p in pages])
         mask = np.arange(longest)[:, None] < size
-        cells = [t * len(pages) + i for i, p in enumerate(pages) for t, block in enumerate(p) for _ in block]
-        flat = [n for p in pages for block in p for n in block]
+        cells = np.array([t * len(pages) + i for i, p in enumerate(pages) for t in range(len(p))])
         # Reading backwards, each page starts at its own last block.
         turned = np.where(mask, size - 1 - np.arange(longest)[:, None], np.arange(longest)[:, None])
-        return np.array(flat), np.array(cells), mask, turned
+        return cells, mask, turned
+
+    @staticmethod
+    def dense(blocks: list[list[int]]) -> np.ndarray:
+        """A row of inputs for each block; its words weigh as much together whether few or many."""
+        out = np.zeros((len(blocks), INPUTS), np.float32)
+        out[np.repeat(np.arange(len(blocks)), [len(b) for b in blocks]), [n for b in blocks for n in b]] = 1
+        words = out[:, PATH_BUCKETS : PATH_BUCKETS + WORD_BUCKETS]
+        words /= np.sqrt(np.maximum(1, words.sum(1, keepdims=True)))
+        return out
 
     def run(self, pages: list[list[list[int]]], keep: bool = False):
         """Scores of all cells (position x page); with ``keep`` also what training needs."""
-        flat, cells, mask, turned = self.padded(pages)
+        cells, mask, turned = self.padded(pages)
         steps, n = mask.shape
-        order = np.argsort(cells, kind="stable")
-        flat, cells = flat[order], cells[order]
-        filled, begin = np.unique(cells, return_index=True)
         column = np.arange(n)
-        score = np.zeros(steps * n, np.float32)
-        score[filled] = np.add.reduceat(self.w["direct"][flat], begin)
+        blocks = [block for page in pages for block in page]
+        weights = np.hstack([self.w["in_f"], self.w["in_b"], self.w["direct"][:, None]])
+        into = np.zeros((steps * n, weights.shape[1]), np.float32)
+        for at in range(0, len(blocks), DENSE_BLOCKS):
+            into[cells[at : at + DENSE_BLOCKS]] = self.dense(blocks[at : at + DENSE_BLOCKS]) @ weights
+        score = into[:, -1]
         states, held = {}, {}
-        for way in "fb":
-            x = np.zeros((steps * n, 4 * HIDDEN), np.float32)
-            x[filled] = np.add.reduceat(self.w[f"in_{way}"][flat], begin)
-            x = x.reshape(steps, n, -1) + self.w[f"bias_{way}"]
+        for k, way in enumerate("fb"):
+            x = into[:, k * 4 * HIDDEN : (k + 1) * 4 * HIDDEN].reshape(steps, n, -1) + self.w[f"bias_{way}"]
             if way == "b":
                 x = x[turned, column]
             h, c = np.zeros((steps + 1, n, HIDDEN), np.float32), np.zeros((steps + 1, n, HIDDEN), np.float32)
@@ -98,17 +107,17 @@ class BlockLabeller:
                 g = gates[t]
                 g[:, : 3 * HIDDEN] = sigmoid(z[:, : 3 * HIDDEN])
                 g[:, 3 * HIDDEN :] = np.tanh(z[:, 3 * HIDDEN :])
-                i, f, o, new = (g[:, k * HIDDEN : (k + 1) * HIDDEN] for k in range(4))
+                i, f, o, new = (g[:, j * HIDDEN : (j + 1) * HIDDEN] for j in range(4))
                 c[t + 1] = f * c[t] + i * new
                 h[t + 1] = o * np.tanh(c[t + 1])
             states[way] = h[1:] if way == "f" else h[1:][turned, column]
             held[way] = (h, c, gates)
         both = np.concatenate([states["f"], states["b"]], 2)
         score = score.reshape(steps, n) + both @ self.w["out"] + self.w["offset"]
-        return (score, mask, both, held, flat, cells, turned) if keep else (score, mask)
+        return (score, mask, both, held, self.dense(blocks), cells, turned) if keep else (score, mask)
 
     def gradients(self, pages: list[list[list[int]]], labels: list[list[int]]) -> dict[str, np.ndarray]:
-        score, mask, both, held, flat, cells, turned = self.run(pages, keep=True)
+        score, mask, both, held, inputs, cells, turned = self.run(pages, keep=True)
         steps, n = mask.shape
         wanted = np.zeros((steps, n), np.float32)
         for i, page in enumerate(labels):
@@ -116,7 +125,7 @@ class BlockLabeller:
         error = np.where(mask, sigmoid(score) - wanted, 0).astype(np.float32) / mask.sum()
         grad = {k: np.zeros_like(v) for k, v in self.w.items()}
         grad["out"], grad["offset"][0] = np.einsum("tn,tnh->h", error, both), error.sum()
-        np.add.at(grad["direct"], flat, error.reshape(-1)[cells])
+        grad["direct"] = error.reshape(-1)[cells] @ inputs
         column = np.arange(n)
         for k, way in enumerate("fb"):
             h, c, gates = held[way]
@@ -136,7 +145,7 @@ class BlockLabeller:
             grad[f"bias_{way}"] = into.sum((0, 1))
             if way == "b":
                 into = into[turned, column]
-            np.add.at(grad[f"in_{way}"], flat, into.reshape(-1, 4 * HIDDEN)[cells])
+            grad[f"in_{way}"] = inputs.T @ into.reshape(-1, 4 * HIDDEN)[cells]
         return grad
 
     def fit(self, pages: list[list[list[int]]], labels: list[list[int]], rounds: int = 8, batch: int = 32, rate: float = 0.01, decay: float = 0.2) -> BlockLabeller:
@@ -158,7 +167,7 @@ class BlockLabeller:
 def fit_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, layouts: int = LAYOUTS) -> BlockLabeller:
     """Fit on layouts filled with the texts of at most ``sample_pages`` pages, picked by a hash of their id."""
     rows = drawn(pages.filter("html is not null").select("page_id", "html"), "page_id", sample_pages, pages.count()).collect()
-    texts = [b.text for row in rows for b in page_blocks(row.html)] or ["text"]
+    texts = texts_by_role([b for row in rows for b in page_blocks(row.html)])
     draw, known = random.Random(17), {}
     inputs, labels = [], []
     for _ in range(layouts):

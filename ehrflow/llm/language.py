@@ -16,6 +16,8 @@ from ehrflow.llm.textblocks import BLOCK_ROWS, text_blocks
 from ehrflow.llm.textfeatures import feature_rows, gram_features, held_out, sampled
 
 UNKNOWN = "und"
+#: Texts with a lower score are as close to one language as to others.
+LEAST_SCORE = 0.25
 #: Documents per language that the model is fitted on.
 SAMPLE_PER_LANGUAGE = 600
 #: Families of closely related languages by ISO 639-1 code; any other language is a family of its own.
@@ -122,3 +124,22 @@ def identify_languages(docs: DataFrame, model: Hierarchy | None) -> DataFrame:
                 )
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out().alias("held_out"), "text").mapInArrow(run, "doc_id bigint, held_out boolean, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, model: Hierarchy | None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the model can tell, unchanged.
+
+    Texts that are null or have no letter go, and so do those that score under
+    ``least_score``, which lie between the languages.  Without a model every
+    text with a letter stays.
+    """
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            stay = pc.fill_null(pc.match_substring_regex(batch.column(at), r"\pL"), False).to_numpy(zero_copy_only=False).copy()
+            for block in text_blocks(batch.column(at), block_rows=BLOCK_ROWS) if model else ():
+                stay[block.first : block.first + len(block.starts)] &= model.predict(gram_features(block))[1] >= least_score
+            yield batch.filter(pa.array(stay))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ehrflow.llm.spans import shuffle_parts, written
+from ehrflow.llm.spans import shuffle_parts
+from ehrflow.sources.tables import written
 
 FANOUT = 8
 #: Levels that one task folds; it holds at most ``FANOUT ** LEVELS`` nodes.

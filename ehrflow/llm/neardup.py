@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ehrflow.llm.components import mapped, smallest_reachable
-from ehrflow.llm.spans import keyed, shuffle_parts, whole_groups, written
+from ehrflow.llm.spans import keyed, shuffle_parts, whole_groups
 from ehrflow.llm.textblocks import Block, Fingerprints, mix, runs_to_index, text_blocks, word_prints
+from ehrflow.operators.components import mapped, smallest_reachable
+from ehrflow.sources.tables import written
 
 SHINGLE = 5
 PERCENT = 80

@@ -7,13 +7,16 @@ import re
 from dataclasses import dataclass
 
 #: Elements that format text inside a block and don't end it.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr
+math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is no markup; none of it is text of the page.
-RAW = frozenset("script style noscript template textarea iframe svg math object canvas".split())
+#: Elements whose content no page shows as its text; they don't end a block.
+RAW = frozenset("script style noscript template textarea iframe svg annotation annotation-xml object canvas".split())
+#: Those of them that end in their own tag if it closes itself.
+FOREIGN = frozenset(["svg", "annotation", "annotation-xml"])
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>""", re.S)
-NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?)*+)>""", re.S)
+NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""", re.I)
 WORD_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -29,7 +32,7 @@ class PageBlock:
 def names_of(tag: str, attributes: str) -> tuple[str, ...]:
     """An element's tag, and the words of its class, id, role and property names."""
     words = [w.lower() for m in NAMED.finditer(attributes) for w in WORD_PARTS.findall(m[1] or m[2] or m[3] or "")] if "=" in attributes else []
-    return (f"<{tag}>", *words[:12])
+    return (f"<{tag}>", *words)
 
 
 def page_blocks(page: str) -> list[PageBlock]:
@@ -67,8 +70,9 @@ def page_blocks(page: str) -> list[PageBlock]:
             in_link = max(0, in_link + (-1 if tag[1] else 1)) if name == "a" else in_link
         elif name == "br":
             parts.append(" ")
-        elif name in RAW and not tag[1]:
-            close()
+        elif name in RAW:
+            if tag[1] or name in FOREIGN and tag[3].endswith("/"):
+                continue
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else size if name in ("script", "style", "textarea") else at
         else:

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ehrflow.llm.spans import shuffle_parts, span, whole_groups, written
+from ehrflow.llm.spans import shuffle_parts, span, whole_groups
 from ehrflow.llm.textblocks import Block, Fingerprints, mix, text_blocks
+from ehrflow.sources.tables import written
 
 #: Bytes of the content-defined anchors; every string of ``LENGTH`` bytes holds one.
 ANCHOR = 24

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ehrflow.llm.textblocks import Block, binary_column, text_blocks
-from ehrflow.session import new_run_dir
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
@@ -28,13 +27,6 @@ def span(start: Column, end: Column) -> Column:
     return F.shiftleft(start.cast("bigint"), 32).bitwiseOR(end.cast("bigint"))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """Write a table that later steps read more than once to the shared folder, and read it back."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def block_rows(docs: DataFrame, schema: str, kernel: Callable[[], Callable[[Block], dict[str, np.ndarray]]]) -> DataFrame:
     """Run a kernel over blocks of keyed texts; it returns columns and, as ``row``, the document of each value."""
     names = [part.split()[0] for part in schema.split(", ")]

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ehrflow.llm.spans import shuffle_parts, written
+from ehrflow.llm.spans import shuffle_parts
 from ehrflow.llm.textblocks import binary_column
+from ehrflow.operators.sums import collected, summed_rows
+from ehrflow.sources.tables import written
 
 COMPONENTS = 32
 #: Entries become whole steps of this size, counted from ``-OFFSET``.
@@ -49,33 +51,6 @@ def quantised(vectors: DataFrame) -> DataFrame:
     return rows.filter(F.size("vector") == (common["size"] if common else 0)).mapInArrow(run, "vec_id bigint, x binary")
 
 
-def summed(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], kind: type = np.float64) -> np.ndarray | None:
-    """The sum over all rows of a small matrix that ``part`` gives for a batch; None without rows.
-
-    Each task adds up its own batches, and the tasks' matrices are added row
-    by row in further tasks, so only the total reaches the driver.
-    """
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                total = part(batch) if total is None else total + part(batch)
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()), pa.array([row.tobytes() for row in total], pa.binary())], names=["i", "row"])
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[i] = totals.get(i, 0) + np.frombuffer(row, kind)
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([row.tobytes() for row in totals.values()], pa.binary())], names=["i", "row"])
-
-    schema = "i int, row binary"
-    found = rows.mapInArrow(partial, schema).repartition("i").mapInArrow(added, schema).orderBy("i").collect()
-    return np.stack([np.frombuffer(r["row"], kind) for r in found]) if found else None
-
-
 class Centre:
     """The exact mean of whole vectors: ``sums`` over ``n`` of them."""
 
@@ -113,7 +88,7 @@ def fit_centre(distinct: DataFrame) -> Centre | None:
             total = total + np.stack([((x >> 31) * w).sum(0), ((x & (2**31 - 1)) * w).sum(0), np.full(x.shape[1], w.sum())])
         return total
 
-    total = summed(distinct.select("x", "weight"), part, np.int64)
+    total = collected(summed_rows(distinct.select("x", "weight"), part, np.int64), np.int64)
     return None if total is None else Centre(int(total[2, 0]), [(int(high) << 31) + int(low) for high, low in zip(total[0], total[1])])
 
 
@@ -149,7 +124,7 @@ def whitened_vectors(vectors: DataFrame, components: int = COMPONENTS, fit_weigh
         weights = batch.column(1).to_numpy()
         return sum(gram(centre.centred(x), weights[first : first + len(x)]) for first, x in matrices(batch, 0))
 
-    variance, axes = np.linalg.eigh(summed(distinct.select("x", "weight"), covariance) / centre.n)
+    variance, axes = np.linalg.eigh(collected(summed_rows(distinct.select("x", "weight"), covariance)) / centre.n)
     trace, order = variance.sum(), np.argsort(-variance)[:components]
     order = order[variance[order] > len(variance) * np.finfo(float).eps * variance.max()]
     scaled = axes[:, order] / np.sqrt(variance[order])
@@ -170,7 +145,7 @@ def whitened_vectors(vectors: DataFrame, components: int = COMPONENTS, fit_weigh
 
     if not len(order):
         return vectors.sparkSession.createDataFrame([], schema)
-    second = summed(white.select("values", "weight"), moments) / centre.n
+    second = collected(summed_rows(white.select("values", "weight"), moments)) / centre.n
     error = np.abs(second[:-1, :-1] - np.outer(second[-1, :-1], second[-1, :-1]) - np.eye(len(order))).max()
     shares = F.array(*[F.lit(float(v / trace)) for v in variance[order]])
     each = rows.join(white.select("x", "deviation", "values"), "x").select("vec_id", "deviation", F.posexplode("values").alias("at", "whitened"))

@@ -66,6 +66,26 @@ def test_page_blocks():
     assert [b.text for b in page_blocks(page)] == ["a & bc d", "e", "f", "g", "<h"]
 
 
+def test_page_blocks_lose_no_text():
+    of = lambda page: [b.text for b in page_blocks(page)]
+    assert of("<p>if <math><mi>x</mi><mo>+</mo><mn>2</mn></math> holds</p><p>b</p>") == ["if x+2 holds", "b"]
+    assert of("<p>one <svg/> two</p><p>three<svg><text>no</text></svg></p>") == ["one two", "three"]
+    assert of("<p title=don't>one</p><p>it's two</p><p a='>' b=\">\" c = x/y>three") == ["one", "it's two", "three"]
+    assert of("<p>mid<script>no()</script>word</p>") == ["midword"]
+    assert "sidebar" in page_blocks("<div class='a b c d e f g h i j k l m n o p sidebar'>x")[0].path[0]
+
+
+def test_wording_tells_notices_from_the_article(spark):
+    draw = random.Random(7)
+    body = [invented(draw, "en", 40) for _ in range(5)]
+    article = f"<div class='content'>{''.join(f'<p>{t}</p>' for t in body)}</div>"
+    notice = "<p>We use cookies on this website to give you the best experience. Accept cookies</p>"
+    pages = [(i, "u", f"<html><body><nav><ul><li><a>x</a></ul></nav><article><p>{invented(draw, 'en', 30)}</p></article></body></html>") for i in range(60)]
+    pages = spark.createDataFrame([*pages, (100, "u", f"<body>{notice}{article}</body>"), (101, "u", f"<body>{article}<p>{body[0]}</p></body>")], "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in extract_main_text(pages, fit_labeller(pages)).collect()}
+    assert got[100] == " ".join(body) and got[101].startswith(" ".join(body))
+
+
 def test_main_text(spark):
     draw = random.Random(2)
     rows = [(0, "u", None), (1, "u", ""), (2, "u", "<nav><a>x</a></nav>")]
