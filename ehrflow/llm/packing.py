@@ -27,6 +27,8 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binar
 RANK_PARTS = 128
 #: Fillings tried for one kind of sequence before the best one so far is taken.
 SEARCH_STEPS = 4000
+#: Lengths looked at, and kinds of sequences in a plan, when whole plans are searched.
+PLAN_STEPS, PLAN_DEPTH = 600_000, 400
 
 
 def word_encoder(vocabulary: Vocabulary):
@@ -153,14 +155,98 @@ def plan_sequences(histogram: dict[int, int], capacity: int, complete=best_compl
     return plan
 
 
+def undominated_fillings(counts: dict[int, int], lengths: list[int], room: int, most_waste: int, steps: list[int]) -> list[tuple[int, list[int]]]:
+    """Fillings of ``room`` that waste at most ``most_waste``, with their waste, the least wasteful first.
+
+    Left out are those that another one dominates: where a piece that is left
+    over would still fit, or fit in the place of a shorter one.
+    """
+    found: list[tuple[int, list[int]]] = []
+    behind = np.cumsum([0, *(n * counts[n] for n in reversed(lengths))])[::-1].tolist()
+    chosen: list[int] = []
+
+    def search(left: int, first: int) -> None:
+        if left <= most_waste:
+            steps[0] -= len(lengths)
+            spare = [n for n in lengths if counts[n] > chosen.count(n)]
+            if not any(n <= left or any(0 < n - used <= left for used in chosen) for n in spare):
+                found.append((left, chosen[:]))
+        for i in range(first, len(lengths)):
+            if steps[0] <= 0 or left - behind[i] > most_waste:
+                return
+            steps[0] -= 1
+            for take in range(min(counts[lengths[i]], left // lengths[i]), 0, -1):
+                chosen.extend([lengths[i]] * take)
+                search(left - take * lengths[i], i + 1)
+                del chosen[-take:]
+
+    search(room, 0)
+    return sorted(found, key=lambda f: f[0])
+
+
+def search_plans(histogram: dict[int, int], capacity: int, incumbent: list[tuple[list[int], int]], steps: int = PLAN_STEPS) -> list[tuple[list[int], int]]:
+    """Branch and bound over whole plans, for one of fewer sequences than ``incumbent``.
+
+    Every step completes the longest remaining piece in all undominated ways,
+    and uses a filling as often as its pieces last, or once.  A branch is left
+    when its waste so far leaves no room for a saving.  Plans that depart from
+    the least wasteful fillings once are searched first, then those that do so
+    twice, and so on.  The search ends when no plan can do with fewer, when all
+    are tried, or after ``steps`` lengths looked at.
+    """
+    counts, budget = dict(histogram), [steps]
+    best, bins = incumbent, sum(times for _, times in incumbent)
+    least = -(-sum(n * c for n, c in counts.items()) // capacity)
+    plan: list[tuple[list[int], int]] = []
+    cut = False
+
+    def branch(used: int, left: int, departures: int) -> None:
+        nonlocal best, bins, cut
+        lengths = [n for n in sorted(counts, reverse=True) if counts[n]]
+        if not lengths:
+            best, bins = plan[:], used
+            return
+        counts[lengths[0]] -= 1
+        fillings = undominated_fillings(counts, [n for n in lengths if counts[n]], capacity - lengths[0], (bins - 1 - used) * capacity - left, budget)
+        counts[lengths[0]] += 1
+        for choice, (waste, rest) in enumerate(fillings):
+            filling = [lengths[0], *rest]
+            uses = {n: filling.count(n) for n in filling}
+            top = min(counts[n] // k for n, k in uses.items())
+            for once, times in enumerate(sorted({top, 1}, reverse=True)):
+                if choice or once:
+                    if not departures:
+                        cut = True
+                        return
+                after = left - times * (capacity - waste)
+                if bins == least or budget[0] <= 0 or len(plan) >= PLAN_DEPTH:
+                    return
+                if used + times - (-after // capacity) >= bins:
+                    continue
+                for n, k in uses.items():
+                    counts[n] -= k * times
+                plan.append((filling, times))
+                branch(used + times, after, departures - bool(choice or once))
+                plan.pop()
+                for n, k in uses.items():
+                    counts[n] += k * times
+
+    for departures in range(sum(histogram.values()) * 2):
+        cut = False
+        branch(0, sum(n * c for n, c in histogram.items()), departures)
+        if not cut or bins == least or budget[0] <= 0:
+            break
+    return best
+
+
 def best_plan(histogram: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
-    """The plan by completed fillings, or the best-fit one where that needs fewer sequences."""
-    completed = plan_sequences(histogram, capacity)
-    bins = sum(times for _, times in completed)
-    if bins * capacity - sum(n * c for n, c in histogram.items()) < capacity:
-        return completed  # no plan can save a sequence
-    fitted = plan_sequences(histogram, capacity, best_fit_filling)
-    return fitted if sum(times for _, times in fitted) < bins else completed
+    """The plan of fewest sequences that the search finds, from completed and from best-fit fillings on."""
+    bins = lambda plan: sum(times for _, times in plan)
+    fewest = -(-sum(n * c for n, c in histogram.items()) // capacity)
+    best = plan_sequences(histogram, capacity)
+    if bins(best) > fewest:
+        best = min(best, plan_sequences(histogram, capacity, best_fit_filling), key=bins)
+    return search_plans(histogram, capacity, best) if bins(best) > fewest else best
 
 
 def best_fit_filling(counts: dict[int, int], lengths: list[int], room: int) -> list[int]:

@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -85,3 +85,33 @@ def test_empty_tables_and_repeated_rows(spark):
     assert sorted(r.n_tokens for r in encode_documents(odd, vocabulary_text()).collect()) == [0, 2, 2, 2]
     placed = pack_pieces(written(token_pieces(odd, vocabulary_text()), "test-pieces")).collect()
     assert sorted(r.length for r in placed) == [1, 3, 3, 3] and len({r.sequence_id for r in placed}) == 1
+
+
+def fewest_sequences(sizes, capacity):
+    """The smallest number of sequences for a few pieces, by trying all ways."""
+    best = len(sizes)
+
+    def place(at, filled):
+        nonlocal best
+        if at == len(sizes):
+            best = min(best, len(filled))
+        elif len(filled) < best:
+            for i in range(len(filled)):
+                if filled[i] + sizes[at] <= capacity and filled[i] not in filled[:i]:
+                    place(at + 1, [*filled[:i], filled[i] + sizes[at], *filled[i + 1 :]])
+            place(at + 1, [*filled, sizes[at]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_need_the_fewest_sequences():
+    draw = random.Random(1)
+    assert sum(times for _, times in best_plan({n: 1000 for n in (900, 350, 798, 250, 950, 100, 748)}, 2048)) == 2000
+    for _ in range(200):
+        capacity = draw.randint(8, 60)
+        sizes = sorted((draw.randint(1, capacity) for _ in range(draw.randint(1, 10))), reverse=True)
+        plan = best_plan(Counter(sizes), capacity)
+        assert all(sum(filling) <= capacity for filling, _ in plan)
+        assert sorted((n for filling, times in plan for n in filling * times), reverse=True) == sizes
+        assert sum(times for _, times in plan) == fewest_sequences(sizes, capacity)
