@@ -48,11 +48,37 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return weights
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray, low: float = 0.1) -> float:
+    """Share of good documents among unlabelled ones, where no bad ones are known.
+
+    A classifier tells trusted from unlabelled documents.  Hardly any bad
+    document scores like the upper nine tenths of the trusted ones, so the
+    unlabelled that do are nine tenths of the good ones among them.  Scores
+    are compared on the halves that the classifier was not fitted on.
+    """
+    w = fit_logistic_pair(positive[::2], unlabelled[::2])
+    p, u = (x[1::2] @ w[:-1] if len(x) > 1 else x @ w[:-1] for x in (positive, unlabelled))
+    return float(np.clip((u > np.quantile(p, low)).mean() / (1 - low), 0.01, 0.99))
+
+
+def fit_logistic_pair(p: np.ndarray, u: np.ndarray, steps: int = 300, penalty: float = 1e-3) -> np.ndarray:
+    """Logistic regression that tells two samples of equal weight apart, by accelerated gradient descent."""
+    p, u = (np.hstack([x, np.ones((len(x), 1), np.float32)]) for x in (p, u))
+    rate = 8 / max((p**2).sum(1).mean() + (u**2).sum(1).mean(), 1e-9)
+    w = ahead = np.zeros(p.shape[1], np.float32)
+    for t in range(steps):
+        slope = (sigmoid(u @ ahead) @ u / len(u) - sigmoid(-(p @ ahead)) @ p / len(p)) / 2 + penalty * ahead
+        step = ahead - rate * slope
+        ahead = step + t / (t + 3) * (step - w)
+        w = step
+    return w
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_positive: int = SAMPLE_POSITIVE, sample_unlabelled: int = SAMPLE_UNLABELLED) -> np.ndarray | None:
     """Fit on bounded samples outside the held-out quarter.
 
-    The class prior is the share of good documents among the labelled ones.
-    Without labelled good documents there is nothing to learn, and no model.
+    The class prior is the share of good documents among the labelled ones,
+    or estimated from the texts where only good ones are labelled.  Without labelled good documents there is nothing to learn, and no model.
     """
     texts = docs.select("doc_id", "text").filter(~held_out())
     marks = labels.select("doc_id", "quality").filter(F.col("quality").isNotNull() & ~held_out())
@@ -64,7 +90,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_positive: int = SAMPL
     unlabelled, _ = feature_rows(sampled(texts, F.lit(0), sample_unlabelled, seed=22), ShapeFeatures, F.lit(0))
     if not len(positive):
         return None
-    return fit_positive_unlabelled(positive, unlabelled, counts[1] / sum(counts.values()))
+    labelled = sum(counts.values())
+    prior = counts[1] / labelled if counts[1] < labelled else estimated_prior(positive, unlabelled)
+    return fit_positive_unlabelled(positive, unlabelled, prior)
 
 
 def score_quality(docs: DataFrame, model: np.ndarray | None, threshold: float = GOOD) -> DataFrame:
@@ -80,9 +108,9 @@ def score_quality(docs: DataFrame, model: np.ndarray | None, threshold: float =
         for batch in batches:
             for block in text_blocks(batch.column(2), block_rows=BLOCK_ROWS):
                 n = len(block.starts)
-                score = sigmoid(features(block) @ model[:-1] + model[-1]) if model is not None else np.full(n, 0.5)
+                score = sigmoid(features(block) @ model[:-1] + model[-1]).astype(np.float64) if model is not None else np.full(n, 0.5)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, n), batch.column(1).slice(block.first, n), pa.array(score.astype(np.float64)), pa.array((score >= threshold).astype(np.int32))],
+                    [batch.column(0).slice(block.first, n), batch.column(1).slice(block.first, n), pa.array(score), pa.array((score >= threshold).astype(np.int32))],
                     names=["doc_id", "held_out", "score", "predicted"],
                 )
 

@@ -61,6 +61,18 @@ def test_quality(spark, texts):
     assert sum(r.predicted == int(r.doc_id not in bad) for r in held) >= 0.95 * len(held)
 
 
+@pytest.mark.parametrize("share", [0.3, 0.7])
+def test_quality_from_good_documents_alone(spark, share):
+    draw = random.Random(31)
+    bad = {i for i in range(1200) if draw.random() > share}
+    words = lambda i: invented(draw, "en", draw.randint(20, 90)).split()
+    docs = spark.createDataFrame([(i, " ".join(w + draw.choice("*#%") if i in bad else w for w in words(i))) for i in range(1200)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 1200, 2) if i not in bad], "doc_id bigint, quality int")
+    rows = [r for r in score_quality(docs, fit_quality(docs, labels)).collect() if r.held_out]
+    assert sum((r.score >= 0.5) == (r.doc_id not in bad) for r in rows) >= 0.9 * len(rows)
+    assert all(r.predicted == (r.score >= 0.7) for r in rows)
+
+
 def test_page_blocks():
     page = "<body><p>a &amp; <b>b</b>c<br>d<p>e <!-- <p>no --><script>var t='</p>'</script></p><ul><li>f<li><a href='>'>g</a></ul>&lt;h"
     assert [b.text for b in page_blocks(page)] == ["a & bc d", "e", "f", "g", "<h"]
