@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ehrflow.llm.spans import keyed, shuffle_parts, whole_groups
@@ -29,8 +29,8 @@ PERCENT = 80
 COORDINATES = 20
 MATCHES = 6
 #: The lists of the first coordinates find nearly all links; in the others only those between components are left.
-TURNS = (4, COORDINATES)
-#: Documents of a posting list that are compared in one task; longer lists are cut, and all pairs of parts compared.
+FIRST_LISTS = 4
+#: Documents of a posting list in one part; a task compares two parts at most.
 LIST_PART = 1500
 #: Parts by which a frequent posting list is spread when it meets its count.
 SPREAD = 16
@@ -201,6 +201,44 @@ def links_in_lists(members: DataFrame, words: int, percent: int) -> DataFrame:
     return members.select("task", "label", "text").repartition(parts, "task").sortWithinPartitions("task").mapInArrow(run, "a bigint, b bigint")
 
 
+def in_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(1)), parts).cast("int")
+
+
+def neighbouring_parts(posts: DataFrame) -> DataFrame:
+    """Tasks for the first lists: long ones are cut into parts, and each part meets the next, in a ring.
+
+    That joins a large group of near copies at two copies of each row, however
+    long its lists are.  Lists of up to two parts are compared whole.
+    """
+    parts = F.ceil(F.col("size") / LIST_PART).cast("int")
+    rows = posts.filter(F.col("list") < FIRST_LISTS).withColumn("parts", parts).withColumn("part", in_part(F.col("parts")))
+    meets = F.when(F.col("parts") <= 2, F.array(F.lit(0))).otherwise(F.array("part", F.pmod(F.col("part") + 1, F.col("parts"))))
+    rows = rows.withColumn("meets", F.explode(meets)).withColumn("label", F.col("doc_id"))
+    return rows.withColumn("task", F.xxhash64("key", "meets")).select("task", "doc_id", "label")
+
+
+def differing_members(posts: DataFrame) -> DataFrame:
+    """Tasks in which all members of a list meet that are still in different components.
+
+    Most members of a long list have one label by now.  They stay in a part
+    each, and only the others are copied to all parts.
+    """
+    rows = posts.filter((F.col("list") >= FIRST_LISTS) | (F.col("size") > 2 * LIST_PART))
+    counts = rows.groupBy("key", "label").agg(F.count("*").alias("n"))
+    lists = counts.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all")).filter("all > most")
+    main_parts, other_parts = (F.ceil(n / LIST_PART).cast("int") for n in (F.col("most"), F.col("all") - F.col("most")))
+    rows = rows.join(lists.select("key", "main", main_parts.alias("main_parts"), other_parts.alias("other_parts")), "key")
+    each = lambda parts, task: F.transform(F.sequence(F.lit(0), F.col(parts) - 1), task)
+    task = lambda across, a, b: F.struct(F.lit(across).alias("across"), a.cast("int").alias("a"), b.cast("int").alias("b"))
+    own = in_part(F.col("other_parts"))
+    among = F.filter(each("other_parts", lambda b: task(False, F.least(own, b), F.greatest(own, b))), lambda t: t["a"] != t["b"])
+    tasks = F.when(F.col("label") == F.col("main"), each("other_parts", lambda b: task(True, in_part(F.col("main_parts")), b))).otherwise(
+        F.concat(each("main_parts", lambda a: task(True, a, own)), among)
+    )
+    return rows.withColumn("at", F.explode(tasks)).withColumn("task", F.xxhash64("key", "at.across", "at.a", "at.b")).select("task", "doc_id", "label")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` and more.
 
@@ -217,23 +255,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, percent: int = PERCEN
     own = classes.select(F.col("first").alias("doc_id"), "signature")
     posts = written(prefix_posts(own.select("doc_id", F.posexplode("signature").alias("list", "key"))), "shared-posts")
     texts = written(docs.join(posts.select("doc_id").distinct(), "doc_id").select("doc_id", "text").dropDuplicates(["doc_id"]), "posted-texts")
-    labels, links, low = None, None, 0
-    for high in TURNS:
-        members = posts.filter((F.col("list") >= low) & (F.col("list") < high)).withColumn("label", F.col("doc_id"))
-        if labels is not None:
-            members = mapped(members, "label", labels)
-            mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least <> most").select("key")
-            members = members.join(mixed, "key", "left_semi")
-        pieces = F.ceil(F.col("size") / LIST_PART).cast("int")
-        piece = F.pmod(F.xxhash64("doc_id", F.lit(1)), pieces).cast("int")
-        other = F.explode(F.when(pieces == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), pieces - 1), lambda i: i != F.col("piece"))))
-        members = members.withColumn("piece", piece).withColumn("other", other)
-        members = members.withColumn("task", F.xxhash64("key", F.least("piece", "other"), F.greatest("piece", "other")))
+    links = labels = None
+    for turn in (neighbouring_parts, differing_members):
+        members = turn(posts) if labels is None else turn(mapped(posts.withColumn("label", F.col("doc_id")), "label", labels))
         near = written(candidates(members.join(own, "doc_id")), "near-candidates")
         new = links_in_lists(near.join(texts, "doc_id"), words, percent)
         links = written(new if links is None else links.unionByName(new), "near-links")
         labels = written(smallest_reachable(links), "near-components")
-        low = high
     of_class = written(mapped(classes.select(*same, F.col("first").alias("component_id")), "component_id", labels), "class-components")
     component = F.coalesce("component_id", "doc_id")
     return sets.join(of_class, same, "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

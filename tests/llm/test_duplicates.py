@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from ehrflow.llm import neardup
 from ehrflow.llm.exact import exact_groups
 from ehrflow.llm.lines import without_repeated_lines
 from ehrflow.llm.neardup import near_duplicates
@@ -67,12 +68,22 @@ def test_repeated_bytes(docs):
     assert got == brute.repeats(rows_with_copies(), 100)
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_duplicates(docs, size):
+@pytest.mark.parametrize("size,part", [(4, 1500), (5, 1500), (5, 3)])
+def test_near_duplicates(docs, monkeypatch, size, part):
+    # Small parts cut the lists of the few rows.
+    monkeypatch.setattr(neardup, "LIST_PART", part)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, size).collect()}
     assert got == brute.components(rows_with_copies(), size)
 
 
+def test_rows_compared_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "LIST_PART", 10)
+    size = lambda n: spark.range(n).selectExpr("id as doc_id", "0 as list", "7L as key", f"{n}L as size", "if(id < 5, id, 5L) as label")
+    for turn in (neardup.neighbouring_parts, neardup.differing_members):
+        few, many = (turn(size(n)).count() for n in (200, 400))
+        assert many <= 2.2 * few
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     own = keyed(none)
