@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ehrflow.llm.maximal import padded, repeated_reach
 from ehrflow.llm.spans import shuffle_parts, span, whole_groups
-from ehrflow.llm.textblocks import Block, Fingerprints, mix, text_blocks
+from ehrflow.llm.textblocks import Block, Fingerprints, binary_column, mix, runs_to_index, text_blocks
 from ehrflow.sources.tables import written
 
 #: Bytes of the content-defined anchors; every string of ``LENGTH`` bytes holds one.
 ANCHOR = 24
 LENGTH = 100
+#: Occurrences of a core that one task compares; those of more frequent ones are spread.
+CROWD_ROWS = 4000
 
 
 def anchored_segments(block: Block, prints: Fingerprints, length: int = LENGTH) -> dict[str, np.ndarray]:
@@ -122,91 +125,117 @@ def marked_segments(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def neighbour_prefixes(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort fixed-width byte rows; return the order and the common prefix of each row with the one before."""
-    width = -(-texts.shape[1] // 8) * 8
-    padded = np.zeros((len(texts), width), np.uint8)
-    padded[:, : texts.shape[1]] = texts
-    words = padded.view(">u8").astype(np.uint64)
-    order = np.lexsort(words.T[::-1])
-    differ = texts[order[1:]] != texts[order[:-1]]
-    common = np.where(differ.any(1), differ.argmax(1), texts.shape[1])
-    return order, np.concatenate([[0], common])
+def surroundings(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
+    """Contested segments, each under the one or two cores that its windows hold.
+
+    A window has its anchor in its right or in its left half, and so holds the
+    anchor with half of the other bytes on one side: its core.  Equal windows
+    have equal cores, while an anchor that stands everywhere has many.  ``at``
+    is where a core starts; ``left`` (read backwards) and ``right`` are the
+    bytes around it that belong to windows of the segment.
+    """
+    wanted = marks.filter(F.size("contested") > 0).select(F.col("doc_id").alias("of"), F.col("print").alias("of_print"), "contested")
+    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print"))
+    need = around_core(length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        prints = Fingerprints()
+        for batch in batches:
+            lists = batch.column(3)
+            counts = np.diff(lists.offsets.to_numpy())
+            until = np.concatenate([[0], np.cumsum(counts)])
+            grams, places = (part.to_numpy() for part in lists.flatten().flatten())
+            for block in text_blocks(batch.column(2)):
+                n = len(block.starts)
+                own = slice(until[block.first], until[block.first + n])
+                row = np.repeat(np.arange(n), counts[block.first : block.first + n])
+                gram, place = grams[own], places[own]
+                reach, lead = place >> 8 & 255, place & 255
+                low = block.starts[row] + (place >> 16)
+                sums = prints.sums(block.data)
+                for ahead in (0, need + 1):
+                    there = np.flatnonzero((lead >= ahead) & (lead - reach <= ahead + need))
+                    start = (low + lead - ahead)[there]
+                    end = start + length - need
+                    left = np.minimum(start - low[there], need)
+                    right = np.minimum((low + reach)[there] + length - end, need)
+                    back = 2 * np.repeat(start, left) - 1 - runs_to_index(start, left)
+                    sides = [binary_column(block.data[i], np.concatenate([[0], np.cumsum(size)]), pa.binary()) for i, size in ((back, left), (runs_to_index(end, right), right))]
+                    index = pa.array(block.first + row[there])
+                    core = mix(prints.ranges(sums, start, end)).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(index), batch.column(1).take(index), pa.array(core), pa.array(gram[there]), pa.array(start - block.starts[row[there]]), *sides],
+                        names=["doc_id", "print", "core", "gram", "at", "left", "right"],
+                    )
+
+    return docs.join(wanted, same).select("doc_id", "print", "text", "contested").mapInArrow(run, "doc_id bigint, print int, core bigint, gram bigint, at bigint, left binary, right binary")
+
+
+def around_core(length: int) -> int:
+    """Bytes of a window outside its core: the anchor starts in one of two ranges, each one longer than this."""
+    return (length - ANCHOR) // 2
+
+
+def repeats_of_cores(rows: DataFrame, length: int) -> DataFrame:
+    """Spans around each core that an earlier occurrence of it shares, by maximal repeats."""
+    need = around_core(length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "core"):
+            keys = [table.column(name).to_numpy() for name in ("core", "gram")]
+            own = [table.column("doc_id").fill_null(-(2**63)).to_numpy(), table.column("print").to_numpy(), table.column("at").to_numpy()]
+            changes = lambda columns: np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)])
+            # A row of the input that stands there twice is one occurrence.
+            one = np.flatnonzero(changes(keys + own))
+            group = np.cumsum(changes(keys))[one]
+            left, right = (padded(table.column(name).combine_chunks().take(pa.array(one)), need) for name in ("left", "right"))
+            again, before, after = repeated_reach(group, left, right, need)
+            at, index = own[2][one[again]], pa.array(one[again])
+            ends = at + length - need + after
+            yield pa.RecordBatch.from_arrays(
+                [table.column("doc_id").combine_chunks().take(index), table.column("print").combine_chunks().take(index), pa.array((at - before) << 32 | ends)], names=["doc_id", "print", "span"]
+            )
+
+    return (
+        rows.repartition(shuffle_parts(rows.sparkSession), "core")
+        .sortWithinPartitions("core", "gram", "doc_id", "print", "at")
+        .mapInArrow(run, "doc_id bigint, print int, span bigint")
+    )
 
 
-def intervals(order: np.ndarray, common: np.ndarray, depth: int) -> np.ndarray:
-    """Number of the suffix-array interval each row lies in, where all share ``depth`` bytes."""
-    out = np.empty(len(order), np.int64)
-    out[order] = np.cumsum(common < depth) if depth else np.ones(len(order), np.int64)
-    return out
+def crowded_windows(rows: DataFrame, length: int) -> DataFrame:
+    """Every window around the cores of ``rows``, by the ``n`` bytes to the left and the rest to the right."""
+    need = around_core(length)
+    fewest, most = F.greatest(F.lit(0), need - F.length("right")), F.length("left")
+    return rows.withColumn("n", F.explode(F.sequence(fewest, most))).select(
+        "doc_id", "print", "core", "gram", "at", "n",
+        F.expr("substring(left, 1, n)").alias("left"), F.expr(f"substring(right, 1, {need} - n)").alias("right"),
+        F.pmod(F.hash("doc_id", "print"), "parts").alias("part"),
+    )
 
 
-def repeated_windows(before: np.ndarray, after: np.ndarray, reach: np.ndarray, lead: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Windows around anchors that an earlier row holds too.
+def repeats_of_crowded_cores(rows: DataFrame, length: int) -> DataFrame:
+    """The same spans for cores with very many occurrences, window by window.
 
-    ``after`` holds each anchor with the bytes that follow, ``before`` the
-    bytes in front of it, backwards.  The suffix array of ``after`` has an
-    interval for each group of occurrences with a common prefix; the array of
-    ``before`` tells how far to the left they agree.  Occurrences that share
-    an interval at depth ``length - left`` and the ``left`` bytes before are
-    one repeated string.  Rows come in corpus order.  Returns rows and how
-    far before the anchor each repeated window starts.
+    All windows with the same bytes around the core are one repeated string.
+    The first of them is found in ``parts`` parts and then among the firsts,
+    so that no task needs all occurrences of a core or of a window.
     """
-    order_after, common_after = neighbour_prefixes(after)
-    order_before, common_before = neighbour_prefixes(before)
-    rows, lefts = [], []
-    for left in range(length - ANCHOR + 1):
-        there = np.flatnonzero((lead >= left) & (lead - reach <= left))
-        if len(there) < 2:
-            continue
-        right_group = intervals(order_after, common_after, length - left)[there]
-        left_group = intervals(order_before, common_before, left)[there]
-        key = right_group << 32 | left_group
-        _, first = np.unique(key, return_index=True)
-        again = np.ones(len(there), bool)
-        again[first] = False
-        rows.append(there[again])
-        lefts.append(np.full(again.sum(), left))
-    return (np.concatenate(rows), np.concatenate(lefts)) if rows else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    same, first = ["core", "gram", "n", "left", "right"], ["doc_id", "print", "at"]
+    in_part = crowded_windows(rows, length).withColumn("place", F.rank().over(Window.partitionBy(*same, "part").orderBy(*first)))
+    of_all = in_part.filter("place = 1").withColumn("place", F.rank().over(Window.partitionBy(*same).orderBy(*first)))
+    start = F.col("at") - F.col("n")
+    return in_part.unionByName(of_all).filter("place > 1").select("doc_id", "print", span(start, start + length).alias("span"))
 
 
 def contested_spans(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     """Spans of contested segments whose windows stand in an earlier segment."""
-    wanted = marks.filter(F.size("contested") > 0).select(F.col("doc_id").alias("of"), F.col("print").alias("of_print"), "contested")
-    raw = F.col("text").cast("binary")
-    piece = F.transform(
-        "contested",
-        lambda c: F.struct(
-            c["gram"].alias("gram"), c["place"].alias("place"),
-            F.substring(raw, (F.shiftright(c["place"], 16) + 1).cast("int"), (F.shiftright(c["place"], 8).bitwiseAND(F.lit(255)) + length).cast("int")).alias("around"),
-        ),
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("print") == F.col("of_print"))
-    pieces = docs.join(wanted, same).select("doc_id", "print", F.inline(piece))
-    side = length - ANCHOR
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "gram"):
-            place = table.column("place").to_numpy()
-            low, reach, lead = place >> 16, place >> 8 & 255, place & 255
-            around = table.column("around").combine_chunks()
-            at, data = np.frombuffer(around.buffers()[1], np.int32)[around.offset :][: len(around) + 1].astype(np.int64), np.frombuffer(around.buffers()[2], np.uint8)
-            data = np.concatenate([data, np.zeros(length, np.uint8)])
-            anchor = at[:-1] + lead
-            column = np.arange(length)
-            after = np.where(anchor[:, None] + column < at[1:, None], data[np.minimum(anchor[:, None] + column, len(data) - 1)], 0)
-            column = np.arange(1, side + 1)
-            before = np.where(anchor[:, None] - column >= at[:-1, None], data[np.maximum(anchor[:, None] - column, 0)], 0)
-            rows, left = repeated_windows(before, after, reach, lead, length)
-            start = low[rows] + lead[rows] - left
-            index = pa.array(rows)
-            yield pa.RecordBatch.from_arrays([table.column("doc_id").combine_chunks().take(index), table.column("print").combine_chunks().take(index), pa.array(start << 32 | start + length)], names=["doc_id", "print", "span"])
-
-    found = (
-        pieces.repartition(shuffle_parts(docs.sparkSession), "gram")
-        .sortWithinPartitions("gram", "doc_id", "print", "place")
-        .mapInArrow(run, "doc_id bigint, print int, span bigint")
-    )
+    rows = written(surroundings(docs, marks, length), "anchor-surroundings")
+    crowds = rows.groupBy("core").count().filter(F.col("count") > CROWD_ROWS)
+    # Written, so that Spark knows the size of this table when it picks the join.
+    crowds = written(crowds.select(F.col("core").alias("crowd"), F.ceil(F.col("count") / CROWD_ROWS).cast("int").alias("parts")), "crowded-anchors")
+    crowded = F.col("core") == F.col("crowd")
+    found = repeats_of_cores(rows.join(crowds, crowded, "left_anti"), length).unionByName(repeats_of_crowded_cores(rows.join(crowds, crowded), length))
     return found.groupBy("doc_id", "print").agg(F.collect_list("span").alias("more"))
 
 

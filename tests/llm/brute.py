@@ -14,7 +14,7 @@ def prose(draw, words, vocabulary=400):
 
 
 def repeats(docs, length):
-    """Bytes of each text covered by a string of ``length`` bytes that starts earlier."""
+    """Each text without bytes covered by a string of ``length`` bytes that starts earlier; bytes and runs removed."""
     seen, out = set(), {}
     for doc_id, text in sorted(docs):
         raw = (text or "").encode()
@@ -24,7 +24,8 @@ def repeats(docs, length):
             if piece in seen:
                 gone[at : at + length] = b"\1" * length
             seen.add(piece)
-        out[doc_id] = bytes(b for b, g in zip(raw, gone) if not g)
+        runs = sum(g and not before for g, before in zip(gone, b"\0" + gone))
+        out[doc_id] = bytes(b for b, g in zip(raw, gone) if not g), sum(gone), runs
     return out
 
 

@@ -1,11 +1,15 @@
 """Duplicate removal against brute-force versions, on made-up rows."""
 
 import hashlib
+import os
 import random
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ehrflow.llm import neardup
+from ehrflow.llm import maximal, neardup, repeats
 from ehrflow.llm.exact import exact_groups
 from ehrflow.llm.lines import without_repeated_lines
 from ehrflow.llm.neardup import near_duplicates
@@ -62,12 +66,61 @@ def test_repeated_lines(docs):
     assert got == brute.without_lines(rows_with_copies())
 
 
-def test_repeated_bytes(docs):
+@pytest.mark.parametrize("crowd_rows", [1, 4000])
+def test_repeated_bytes(docs, monkeypatch, crowd_rows):
+    monkeypatch.setattr(repeats, "CROWD_ROWS", crowd_rows)
     own = keyed(docs)
-    got = {r.doc_id: bytes(r.kept) for r in cut_spans(own, repeated_bytes(own, 100)).collect()}
+    got = {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in cut_spans(own, repeated_bytes(own, 100)).collect()}
     assert got == brute.repeats(rows_with_copies(), 100)
 
 
+@pytest.mark.parametrize("crowd_rows", [1, 4000])
+def test_repeated_bytes_of_repeated_rows(spark, monkeypatch, crowd_rows):
+    """Neither of two equal rows comes first, so both keep their text; a later document loses what it shares."""
+    monkeypatch.setattr(repeats, "CROWD_ROWS", crowd_rows)
+    draw = random.Random(8)
+    a, b, c = (brute.prose(draw, 30) for _ in range(3))
+    rows = [(1, a + b), (1, a + b), (2, c + b), (None, None)]
+    own = keyed(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in cut_spans(own, repeated_bytes(own)).collect())
+    assert got == [(0, ""), (1, a + b), (1, a + b), (2, brute.repeats([(1, a + b), (2, c + b)], 100)[2][0].decode())]
+
+
+def test_maximal_repeats():
+    """All groups of rows that share enough around their core, each as wide as it goes."""
+    draw = random.Random(3)
+    rows = [tuple("".join(draw.choice("ab") for _ in range(draw.randint(0, 6))).encode() for _ in range(2)) for _ in range(60)]
+    need, groups = 5, np.sort(np.array([draw.randrange(3) for _ in rows]))
+    common = lambda texts: len(os.path.commonprefix(texts))
+    want = set()
+    for l in range(7):
+        for r in range(max(0, need - l), 7):
+            shared = defaultdict(set)
+            for i, (left, right) in enumerate(rows):
+                if len(left) >= l and len(right) >= r:
+                    shared[groups[i], left[:l], right[:r]].add(i)
+            for same in shared.values():
+                if len(same) > 1 and (common([rows[i][0] for i in same]), common([rows[i][1] for i in same])) == (l, r):
+                    want.add((tuple(sorted(same)), l, r))
+    sides = [maximal.padded(pa.array([row[side] for row in rows], pa.binary()), 6) for side in (0, 1)]
+    got = [(tuple(sorted(members.tolist())), int(l), int(r)) for members, l, r in maximal.maximal_repeats(groups, *sides, need)]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_frequent_core_spreads_over_tasks(spark, monkeypatch):
+    """A phrase in many different surroundings does not gather in one task."""
+    monkeypatch.setattr(repeats, "CROWD_ROWS", 50)
+    draw = random.Random(5)
+    phrase = " this invented notice stands in every document and is shorter than the limit of bytes "
+    docs = keyed(spark.createDataFrame([(i, brute.prose(draw, 30) + phrase + brute.prose(draw, 30)) for i in range(1000)], "doc_id bigint, text string"))
+    marks = repeats.marked_segments(docs, 100)
+    rows = repeats.surroundings(docs, marks, 100)
+    top = rows.groupBy("core").count().agg({"count": "max"}).first()[0]
+    assert top > 500
+    windows = repeats.crowded_windows(rows.selectExpr("*", "20 as parts"), 100)
+    assert windows.groupBy("core", "gram", "n", "left", "right", "part").count().agg({"count": "max"}).first()[0] < 50
+
+
 @pytest.mark.parametrize("size,part", [(4, 1500), (5, 1500), (5, 3)])
 def test_near_duplicates(docs, monkeypatch, size, part):
     # Small parts cut the lists of the few rows.

@@ -66,7 +66,7 @@ def test_passages_and_strings_are_cut_once(spark, docs):
     got = {r.doc_id: r.text for r in pipeline.without_repeated_passages(spark, docs.where("doc_id between 20 and 99"), "").collect()}
     assert got == brute.without_lines(rows.items())
     got = {r.doc_id: r.text for r in pipeline.without_repeated_strings(spark, docs.where("doc_id between 20 and 99"), "").collect()}
-    assert got == {i: raw.decode() for i, raw in brute.repeats(rows.items(), 100).items()}
+    assert got == {i: raw.decode() for i, (raw, _, _) in brute.repeats(rows.items(), 100).items()}
 
 
 def test_sequences_hold_the_token_ids(spark, docs):
