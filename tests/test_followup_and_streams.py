@@ -92,3 +92,12 @@ def test_csv_columns_go_by_name(spark, tmp_path):
     got = {tuple(r) for r in load_csv_table(spark, str(tmp_path), "named").select("x", "y").collect()}
     assert got == {(" 1,2 ", ""), ('a "b"\nc', None), ("\\n", "left")}
     assert spark.table("named").count() == 3
+
+
+def shuffled_rows_per_set(tiles):
+    return tiles.count() / tiles.select("id").distinct().count()
+
+
+def test_comparing_all_repeats_sets_a_bounded_number_of_times(spark):
+    sets = spark.range(200_000).select(F.col("id"), F.array("id").alias("items"))
+    assert shuffled_rows_per_set(similarity.in_tiles(sets, similarity.blocks_of(sets, None))) <= similarity.MOST_BLOCKS
