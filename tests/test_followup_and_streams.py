@@ -101,3 +101,14 @@ def shuffled_rows_per_set(tiles):
 def test_comparing_all_repeats_sets_a_bounded_number_of_times(spark):
     sets = spark.range(200_000).select(F.col("id"), F.array("id").alias("items"))
     assert shuffled_rows_per_set(similarity.in_tiles(sets, similarity.blocks_of(sets, None))) <= similarity.MOST_BLOCKS
+
+
+def test_long_lists_are_searched_part_by_part(spark, monkeypatch):
+    # Sets made up for the test; all share concept 0, so its list has several parts.
+    monkeypatch.setattr(similarity, "LIST_PART", 7)
+    draw = np.random.Generator(np.random.PCG64(3))
+    rows = [(i, sorted({0, *draw.integers(1, 6, 3).tolist()})) for i in range(60)]
+    sets = spark.createDataFrame(rows, "patient_id bigint, concepts array<bigint>").withColumn("n", F.size("concepts"))
+    want = {(a, b) for a, x in rows for b, y in rows if a < b and len({*x} & {*y}) >= 0.6 * len({*x} | {*y})}
+    found = [(r.id1, r.id2) for r in similarity.similar_pairs(sets, 0.6).collect()]
+    assert len(found) == len(want) and set(found) == want
