@@ -112,3 +112,5 @@ def test_long_lists_are_searched_part_by_part(spark, monkeypatch):
     want = {(a, b) for a, x in rows for b, y in rows if a < b and len({*x} & {*y}) >= 0.6 * len({*x} | {*y})}
     found = [(r.id1, r.id2) for r in similarity.similar_pairs(sets, 0.6).collect()]
     assert len(found) == len(want) and set(found) == want
+    links = [(r.id1, r.id2) for r in similarity.similar_links(sets, 0.6).collect()]
+    assert set(links) <= want and len(links) < len(want)
