@@ -114,3 +114,14 @@ def test_long_lists_are_searched_part_by_part(spark, monkeypatch):
     assert len(found) == len(want) and set(found) == want
     links = [(r.id1, r.id2) for r in similarity.similar_links(sets, 0.6).collect()]
     assert set(links) <= want and len(links) < len(want)
+
+
+def test_power_iteration_multiplies_similarities(spark):
+    rows = [(1, [1, 2, 3]), (2, [2, 3]), (3, [3, 4]), (4, [9]), (5, [1, 2, 3])]
+    sets = spark.createDataFrame(rows, "id bigint, items array<bigint>")
+    value = {i: 0.5 + i for i, _ in rows}
+    values = spark.createDataFrame(list(value.items()), "id bigint, value double")
+    for blocks in (1, 3):
+        got = {r.id: r.x for r in similarity.affinity_product(sets, values, blocks).collect()}
+        for i, x in rows:
+            assert abs(got[i] - sum(len({*x} & {*y}) / len({*x} | {*y}) * value[j] for j, y in rows if j != i)) < 1e-12
