@@ -58,6 +58,11 @@ def observation_window(indexed: DataFrame, window_days: int = 2000) -> DataFrame
     )
 
 
+def window_counts(window_rows: DataFrame) -> DataFrame:
+    """In-window rows per (patient, event id), with the patient's label: all that the features are made from."""
+    return window_rows.groupBy("patient_id", "event_id").agg(F.count(F.lit(1)).alias("events"), F.min("label").alias("label"))
+
+
 def event_count_features(window_rows: DataFrame) -> DataFrame:
     """Number of in-window rows per (patient, event id)."""
     return window_rows.groupBy("patient_id", "event_id").agg(F.count(F.lit(1)).alias("events"))

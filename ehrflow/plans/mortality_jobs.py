@@ -12,6 +12,7 @@ from ehrflow.plans.common import events, outcomes, write_parquet
 from ehrflow.session import new_run_dir
 from ehrflow.sources.delimited import write_delimited
 from ehrflow.sources.svmlight import write_svmlight
+from ehrflow.sources.tables import written
 
 
 @dataclass
@@ -41,6 +42,11 @@ def _window_rows(events_df: DataFrame, outcomes_df: DataFrame, gap_days: int, wi
     return stage(mf.observation_window(indexed, window_days), "window_events")
 
 
+def _counted(window_rows: DataFrame) -> DataFrame:
+    """Counts and labels, written once: dictionary, maxima, features and labels all read them instead of the events."""
+    return written(mf.window_counts(window_rows), "window-counts")
+
+
 def build_mortality_dataset(
     events_df: DataFrame,
     outcomes_df: DataFrame,
@@ -53,11 +59,12 @@ def build_mortality_dataset(
     """Compose the feature stages; dictionary and maxima are fitted on all patients."""
     stage = _Stages(out_dir)
     window_rows = _window_rows(events_df, outcomes_df, gap_days, window_days, stage)
-    counts = stage(mf.event_count_features(window_rows), "counts")
-    dictionary = stage(mf.feature_dictionary(window_rows), "dictionary")
+    counted = _counted(window_rows)
+    counts = stage(counted.drop("label"), "counts")
+    dictionary = stage(mf.feature_dictionary(counted), "dictionary")
     encoded = stage(mf.encode_features(counts, dictionary), "encoded")
     normalized = stage(mf.max_normalize(encoded), "normalized")
-    labeled = mf.labeled_samples(mf.svmlight_features(normalized), mf.patient_labels(window_rows))
+    labeled = mf.labeled_samples(mf.svmlight_features(normalized), mf.patient_labels(counted))
     split = mf.split_name(mf.split_draw(seed), test_fraction)
     samples = labeled.select("patient_id", "label", split.alias("split"), "line", "features")
     samples = stage(samples, "samples")
@@ -153,9 +160,9 @@ def svmlight_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    window = observation_window(spark, data_dir)
-    normalized = mf.max_normalize(mf.encode_features(mf.event_count_features(window), mf.feature_dictionary(window)))
-    return mf.labeled_samples(mf.svmlight_features(normalized), mf.patient_labels(window))
+    counted = _counted(observation_window(spark, data_dir))
+    normalized = mf.max_normalize(mf.encode_features(counted, mf.feature_dictionary(counted)))
+    return mf.labeled_samples(mf.svmlight_features(normalized), mf.patient_labels(counted))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

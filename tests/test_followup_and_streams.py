@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ehrflow.functions.columns import EVENT_ID_REGEX, parse_iso_instant
 from ehrflow.operators import classify, followup, matrix, similarity
-from ehrflow.plans import cohort_jobs, followup_jobs, graph_jobs, streaming_jobs
+from ehrflow.plans import cohort_jobs, followup_jobs, graph_jobs, mortality_jobs, streaming_jobs
 from ehrflow.session import refuse_local_folder
 from ehrflow.sources.delimited import load_csv_table
 from tests.oracle import assert_same, duck, rows_of_spark
@@ -125,3 +125,9 @@ def test_power_iteration_multiplies_similarities(spark):
         got = {r.id: r.x for r in similarity.affinity_product(sets, values, blocks).collect()}
         for i, x in rows:
             assert abs(got[i] - sum(len({*x} & {*y}) / len({*x} | {*y}) * value[j] for j, y in rows if j != i)) < 1e-12
+
+
+def test_samples_read_events_only_for_their_counts(spark, data_root):
+    samples = mortality_jobs.labeled_samples(spark, os.path.join(data_root, "sf0.001"))
+    files = samples.inputFiles()
+    assert files and not [f for f in files if "clinical_events" in f]
