@@ -12,21 +12,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrflow.functions.columns import EVENT_ID_REGEX, event_domain
+from ehrflow.sources.tables import tasks_for
 
 #: Parts into which each patient's events are dealt when they meet a per-patient table.
 SALTS = 16
 
 
+def join_parts(events: DataFrame, per_patient: DataFrame, by: tuple[str, ...], how: str = "inner", tasks: int | None = None) -> DataFrame:
+    """Join events to a table with one row per patient, each patient's events dealt by the columns ``by`` into numbered parts.
+
+    The result keeps the number as ``part``: grouping by patient, part and
+    columns ``by`` then needs no further shuffle.  Only the small table is repeated.
+    """
+    dealt = events.withColumn("part", F.pmod(F.xxhash64(*by), F.lit(SALTS)).cast("int"))
+    repeated = per_patient.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if tasks:
+        dealt, repeated = (t.repartition(tasks, "patient_id", "part") for t in (dealt, repeated))
+    return dealt.join(repeated, ["patient_id", "part"], how)
+
+
 def join_patients(events: DataFrame, per_patient: DataFrame, how: str = "inner") -> DataFrame:
     """Join events to a table with one row per patient, in several parts per patient.
 
     A patient may hold a large share of all events; dealing them out by event
-    and date keeps any one task from getting them all.  Only the small table
-    is repeated.
+    and date keeps any one task from getting them all.
     """
-    dealt = events.withColumn("_salt", F.pmod(F.xxhash64("event_id", "event_date"), F.lit(SALTS)).cast("int"))
-    repeated = per_patient.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, ["patient_id", "_salt"], how).drop("_salt")
+    return join_parts(events, per_patient, ("event_id", "event_date"), how).drop("part")
 
 
 def valid_event_flag(events: DataFrame) -> DataFrame:
@@ -40,10 +51,17 @@ def valid_event_flag(events: DataFrame) -> DataFrame:
 
 
 def clean_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split events into (distinct valid rows, quarantined rows with a reason)."""
+    """Split events into (distinct valid rows, quarantined rows with a reason).
+
+    Few events are copies, so they are dealt out before they are compared: a
+    task then holds a bounded number of rows instead of all those of an input split.
+    """
     tagged = valid_event_flag(events)
     cols = ["patient_id", "event_id", "event_description", "event_date", "value"]
-    valid = tagged.where(F.col("reason").isNull()).select(*cols).dropDuplicates(cols)
+    dealt = tagged.where(F.col("reason").isNull()).select(*cols).repartition(
+        tasks_for(events.sparkSession, events.count()), "patient_id", "event_id", "event_date"
+    )
+    valid = dealt.dropDuplicates(cols)
     quarantine = tagged.where(F.col("reason").isNotNull())
     return valid, quarantine
 

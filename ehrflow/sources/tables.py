@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ehrflow import schemas
 from ehrflow.session import new_run_dir, table_path
 
 
+#: Rows that one task sorts or groups.
+TASK_ROWS = 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Number of partitions for sorting or grouping so many rows.
+
+    By default Spark sizes shuffled partitions by their compressed bytes, and
+    records compress so well that one task would hold many millions of them.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``data_dir`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))

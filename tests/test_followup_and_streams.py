@@ -1,16 +1,23 @@
 """Follow-up jobs by worked examples, streams over folder tables, and rules that are easy to get wrong."""
 
+import contextlib
+import datetime
+import io
 import math
 import os
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ehrflow import schemas
 from ehrflow.functions.columns import EVENT_ID_REGEX, parse_iso_instant
-from ehrflow.operators import classify, followup, matrix, similarity
+from ehrflow.operators import classify, cohorts, followup, matrix, similarity
+from ehrflow.operators import mortality_features as mf
 from ehrflow.plans import cohort_jobs, followup_jobs, graph_jobs, mortality_jobs, streaming_jobs
 from ehrflow.session import refuse_local_folder
+from ehrflow.sources import tables
 from ehrflow.sources.delimited import load_csv_table
 from tests.oracle import assert_same, duck, rows_of_spark
 
@@ -131,3 +138,12 @@ def test_samples_read_events_only_for_their_counts(spark, data_root):
     samples = mortality_jobs.labeled_samples(spark, os.path.join(data_root, "sf0.001"))
     files = samples.inputFiles()
     assert files and not [f for f in files if "clinical_events" in f]
+
+
+def test_distinct_events_are_spread_over_tasks(spark):
+    """Events made up for the test: each task holds some of the distinct rows, and copies still count once."""
+    rows = [(f"p{i % 50}", f"LAB{i}", "made up", datetime.date(2020, 1, 1), 1.0) for i in range(400)] * 2
+    valid, _ = cohorts.clean_events(spark.createDataFrame(rows, schemas.CLINICAL_EVENTS))
+    held = valid.groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 1
+    assert sum(r["count"] for r in held) == 400
