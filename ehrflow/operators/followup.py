@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ehrflow.functions import codesets
 from ehrflow.functions.columns import parse_iso_instant
 from ehrflow.session import ensure_checkpoint_dir
+from ehrflow.sources.tables import tasks_for, written
 
 DAY_SECONDS = 86400
 
@@ -32,17 +33,22 @@ def comorbidity_pairs(diagnoses: DataFrame) -> DataFrame:
 
     Each member contributes the pairs of its distinct codes; counts are
     combined before they are shuffled, so a common pair is no hot group.
+    Members and pairs are dealt into parts by the number of pairs, which
+    bounds the pairs that a task counts even where most of them are rare.
     """
     codes = diagnoses.select("member_id", "code").distinct()
-    members = diagnoses.select(F.count_distinct("member_id").alias("members"))
-    sizes = codes.groupBy("code").agg(F.count(F.lit(1)).alias("n"))
-    sets = codes.groupBy("member_id").agg(F.array_sort(F.collect_list("code")).alias("codes"))
-    firsts = sets.select(F.posexplode("codes").alias("at", "code1"), "codes")
-    pairs = firsts.select("code1", F.explode(F.expr("slice(codes, at + 2, size(codes))")).alias("code2"))
-    counts = pairs.groupBy("code1", "code2").agg(F.count(F.lit(1)).alias("patients"))
+    sets = written(codes.groupBy("member_id").agg(F.array_sort(F.collect_list("code")).alias("codes")), "member-codes")
+    sizes = sets.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    n = F.size("codes").cast("bigint")
+    total, found = sets.agg(F.count("member_id"), F.sum(n * (n - 1) / 2)).first()
+    tasks = tasks_for(sets.sparkSession, found or 0)
+    dealt = sets.select(F.pmod(F.xxhash64("member_id"), F.lit(tasks)).alias("part"), "codes").repartition(tasks, "part")
+    firsts = dealt.select("part", F.posexplode("codes").alias("at", "code1"), "codes")
+    pairs = firsts.select("part", "code1", F.explode(F.expr("slice(codes, at + 2, size(codes))")).alias("code2"))
+    counted = pairs.groupBy("part", "code1", "code2").agg(F.count(F.lit(1)).alias("patients"))
+    counts = counted.repartition(tasks, "code1", "code2").groupBy("code1", "code2").agg(F.sum("patients").alias("patients"))
     one = sizes.select(F.col("code").alias("code1"), F.col("n").alias("n1"))
     two = sizes.select(F.col("code").alias("code2"), F.col("n").alias("n2"))
-    total = members.first()["members"]
     lift = F.col("patients") * F.lit(float(total)) / (F.col("n1").cast("double") * F.col("n2"))
     return counts.join(one, "code1").join(two, "code2").select("code1", "code2", "patients", lift.alias("lift"))
 

@@ -147,3 +147,13 @@ def test_distinct_events_are_spread_over_tasks(spark):
     held = valid.groupBy(F.spark_partition_id()).count().collect()
     assert len(held) > 1
     assert sum(r["count"] for r in held) == 400
+
+
+def test_comorbid_pairs_are_spread_over_tasks(spark, monkeypatch):
+    """Diagnoses made up for the test: counts of many rare pairs are held by several tasks."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 50)
+    rows = [(f"m{m}", f"C{m}-{c}") for m in range(30) for c in range(6)] + [("m0", "C1-0"), ("m0", "C0-0")]
+    pairs = followup.comorbidity_pairs(spark.createDataFrame(rows, "member_id STRING, code STRING"))
+    assert pairs.count() == 30 * 15 + 6
+    assert {(r.code1, r.code2, r.patients, r.lift) for r in pairs.where("code2 = 'C1-0'").collect()} == {(f"C0-{c}", "C1-0", 1, 15.0) for c in range(6)}
+    assert pairs.groupBy(F.spark_partition_id()).count().count() > 1
