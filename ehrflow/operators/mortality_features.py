@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ehrflow.functions.columns import sparse_pair_text, unit_uniform
-from ehrflow.operators.cohorts import join_patients
+from ehrflow.operators.cohorts import join_parts, join_patients
+from ehrflow.sources.tables import tasks_for
 
 INDEXED_COLUMNS = ["patient_id", "event_id", "value", "label", "time_difference"]
 
@@ -40,6 +41,14 @@ def indexed_events(events: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def indexed_parts(events: DataFrame, index: DataFrame) -> DataFrame:
+    """As ``indexed_events``, with all rows of a patient's event id in one ``part``, for counting them where they are."""
+    tasks = tasks_for(events.sparkSession, events.count())
+    return join_parts(events, index, ("event_id",), tasks=tasks).select(
+        "patient_id", "part", "event_id", "value", "label", F.datediff("index_date", "event_date").alias("time_difference")
+    )
+
+
 def index_dead_events(events: DataFrame, outcomes: DataFrame, gap_days: int = 30) -> DataFrame:
     """Events of deceased patients with days to the index date (death minus ``gap_days``)."""
     index = outcomes.select("patient_id", F.date_sub("death_date", gap_days).alias("index_date"), F.lit(1).alias("label"))
@@ -53,14 +62,19 @@ def index_alive_events(events: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def observation_window(indexed: DataFrame, window_days: int = 2000) -> DataFrame:
     """Indexed events with a value and 0 <= days to index <= ``window_days``."""
-    return indexed.select(*INDEXED_COLUMNS).where(
+    return indexed.select(*[c for c in indexed.columns if c in (*INDEXED_COLUMNS, "part")]).where(
         F.col("value").isNotNull() & F.col("time_difference").between(0, window_days)
     )
 
 
 def window_counts(window_rows: DataFrame) -> DataFrame:
-    """In-window rows per (patient, event id), with the patient's label: all that the features are made from."""
-    return window_rows.groupBy("patient_id", "event_id").agg(F.count(F.lit(1)).alias("events"), F.min("label").alias("label"))
+    """In-window rows per (patient, event id), with the patient's label: all that the features are made from.
+
+    Rows of ``indexed_parts`` are counted without another shuffle.
+    """
+    keys = [c for c in ("patient_id", "part", "event_id") if c in window_rows.columns]
+    counts = window_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"), F.min("label").alias("label"))
+    return counts.select("patient_id", "event_id", "events", "label")
 
 
 def event_count_features(window_rows: DataFrame) -> DataFrame:
@@ -81,8 +95,12 @@ def feature_dictionary(window_rows: DataFrame) -> DataFrame:
 
 
 def encode_features(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Replace each event id by its index; the count becomes a double value."""
-    return counts.join(dictionary, "event_id").select(
+    """Replace each event id by its index; the count becomes a double value.
+
+    The dictionary has a row per event id, however many patients there are, so
+    it goes to the counts and they stay where they are.
+    """
+    return counts.join(F.broadcast(dictionary), "event_id").select(
         "patient_id", "idx", F.col("events").cast("double").alias("value")
     )
 
@@ -94,7 +112,7 @@ def feature_maxima(encoded: DataFrame) -> DataFrame:
 def max_normalize(encoded: DataFrame, maxima: DataFrame | None = None) -> DataFrame:
     """Divide each value by its feature's maximum (over ``maxima``, default all rows)."""
     maxima = feature_maxima(encoded) if maxima is None else maxima
-    return encoded.join(maxima, "idx").select(
+    return encoded.join(F.broadcast(maxima), "idx").select(
         "patient_id", "idx", (F.col("value") / F.col("max_value")).alias("value")
     )
 

@@ -59,7 +59,9 @@ def build_mortality_dataset(
     """Compose the feature stages; dictionary and maxima are fitted on all patients."""
     stage = _Stages(out_dir)
     window_rows = _window_rows(events_df, outcomes_df, gap_days, window_days, stage)
-    counted = _counted(window_rows)
+    # Written stages are tables for readers; without them rows stay in the parts in which they are counted.
+    in_parts = mf.indexed_parts(events_df, mf.index_dates(events_df, outcomes_df, gap_days))
+    counted = _counted(window_rows if out_dir else mf.observation_window(in_parts, window_days))
     counts = stage(counted.drop("label"), "counts")
     dictionary = stage(mf.feature_dictionary(counted), "dictionary")
     encoded = stage(mf.encode_features(counts, dictionary), "encoded")
@@ -160,7 +162,8 @@ def svmlight_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labeled_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    counted = _counted(observation_window(spark, data_dir))
+    ev, out = _indexed(spark, data_dir)
+    counted = _counted(mf.observation_window(mf.indexed_parts(ev, mf.index_dates(ev, out))))
     normalized = mf.max_normalize(mf.encode_features(counted, mf.feature_dictionary(counted)))
     return mf.labeled_samples(mf.svmlight_features(normalized), mf.patient_labels(counted))
 

@@ -149,6 +149,27 @@ def test_distinct_events_are_spread_over_tasks(spark):
     assert sum(r["count"] for r in held) == 400
 
 
+def test_window_rows_are_counted_where_they_meet_their_patient(spark):
+    """Events made up for the test: counting shuffles them no second time."""
+    rows = [(f"p{i % 7}", f"LAB{i % 3}", "made up", datetime.date(2020, 1, 1 + i % 20), 1.0) for i in range(200)]
+    events = spark.createDataFrame(rows, schemas.CLINICAL_EVENTS)
+    outcomes = spark.createDataFrame([("p1", datetime.date(2020, 3, 1), 1)], "patient_id STRING, death_date DATE, label INT")
+    index = mf.index_dates(events, outcomes)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        counted = mf.window_counts(mf.observation_window(mf.indexed_parts(events, index)))
+        output = io.StringIO()
+        with contextlib.redirect_stdout(output):
+            counted.explain()
+        got = {tuple(r) for r in counted.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not re.search(r"hashpartitioning\(patient_id#\d+, (part#\d+, )?event_id", output.getvalue())
+    expected = mf.window_counts(mf.observation_window(mf.indexed_events(events, index)))
+    assert got == {tuple(r) for r in expected.collect()}
+
+
 def test_comorbid_pairs_are_spread_over_tasks(spark, monkeypatch):
     """Diagnoses made up for the test: counts of many rare pairs are held by several tasks."""
     monkeypatch.setattr(tables, "TASK_ROWS", 50)
