@@ -23,10 +23,11 @@ def join_parts(events: DataFrame, per_patient: DataFrame, by: tuple[str, ...], h
 
     The result keeps the number as ``part``: grouping by patient, part and
     columns ``by`` then needs no further shuffle.  Only the small table is repeated.
+    ``tasks`` sets the number of partitions where the events are too many for one round of tasks.
     """
     dealt = events.withColumn("part", F.pmod(F.xxhash64(*by), F.lit(SALTS)).cast("int"))
     repeated = per_patient.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    if tasks:
+    if tasks and tasks > events.sparkSession.sparkContext.defaultParallelism:
         dealt, repeated = (t.repartition(tasks, "patient_id", "part") for t in (dealt, repeated))
     return dealt.join(repeated, ["patient_id", "part"], how)
 
