@@ -123,6 +123,17 @@ def test_long_lists_are_searched_part_by_part(spark, monkeypatch):
     assert set(links) <= want and len(links) < len(want)
 
 
+def test_searched_sets_travel_once_for_each_part(spark, monkeypatch):
+    """Sets made up for the test: neither many concepts nor long lists of their holders multiply the rows that are shuffled."""
+    monkeypatch.setattr(similarity, "LIST_PART", 7)
+    dealt, in_tiles = [], similarity.in_tiles
+    monkeypatch.setattr(similarity, "in_tiles", lambda *args: dealt.append(in_tiles(*args)) or dealt[-1])
+    rows = [(i, [*range(30), 100 + i], 31) for i in range(60)]
+    found = similarity.similar_sets(spark.createDataFrame(rows, "set_id bigint, concepts array<bigint>, n int"), 0.5)
+    assert sorted((r.id1, r.id2) for r in found.collect()) == [(a, b) for a in range(60) for b in range(a + 1, 60)]
+    assert shuffled_rows_per_set(dealt[0]) <= 12
+
+
 def test_power_iteration_multiplies_similarities(spark):
     rows = [(1, [1, 2, 3]), (2, [2, 3]), (3, [3, 4]), (4, [9]), (5, [1, 2, 3])]
     sets = spark.createDataFrame(rows, "id bigint, items array<bigint>")
