@@ -35,19 +35,20 @@ def sgd_pass(weights: np.ndarray, rows, eta: float, mu: float, penalty: str = "l
     |w_j| for 'abs'.  The margin is carried and corrected after each update
     instead of being recomputed, which is the same value up to rounding.
     """
-    w = weights
+    # Single numbers are read and changed much faster in a list than in an array.
+    w = weights.tolist()
     for y, idx, val in rows:
         if idx is None or len(idx) == 0:
             continue
-        idx = np.asarray(idx, dtype=np.int64)
-        val = np.asarray(val, dtype=np.float64)
-        z = float(np.dot(w[idx], val))
-        for j, x in zip(idx.tolist(), val.tolist()):
+        pairs = list(zip(np.asarray(idx, dtype=np.int64).tolist(), np.asarray(val, dtype=np.float64).tolist()))
+        z = sum(w[j] * x for j, x in pairs)
+        for j, x in pairs:
             reg = abs(w[j]) if penalty == "abs" else w[j]
             delta = eta * ((y - sigmoid(z)) * x - 2.0 * mu * reg)
             w[j] += delta
             z += delta * x
-    return w
+    weights[:] = w
+    return weights
 
 
 @dataclass
