@@ -20,13 +20,6 @@ import pyarrow as pa
 TILE_ROWS = 1024
 
 
-def sigmoid(z: float) -> float:
-    if z >= 0:
-        return 1.0 / (1.0 + math.exp(-z))
-    e = math.exp(z)
-    return e / (1.0 + e)
-
-
 def sgd_pass(weights: np.ndarray, rows, eta: float, mu: float, penalty: str = "l2") -> np.ndarray:
     """One pass of per-feature SGD over ``rows`` of (label, indices, values), in order.
 
@@ -36,17 +29,19 @@ def sgd_pass(weights: np.ndarray, rows, eta: float, mu: float, penalty: str = "l
     instead of being recomputed, which is the same value up to rounding.
     """
     # Single numbers are read and changed much faster in a list than in an array.
-    w = weights.tolist()
+    w, tanh = weights.tolist(), math.tanh
     for y, idx, val in rows:
         if idx is None or len(idx) == 0:
             continue
         pairs = list(zip(np.asarray(idx, dtype=np.int64).tolist(), np.asarray(val, dtype=np.float64).tolist()))
-        z = sum(w[j] * x for j, x in pairs)
+        # With half of the margin, 2 (y - s) is 2 y - 1 - tanh(half): one call, which can't overflow.
+        half, sign = sum([w[j] * x for j, x in pairs]) / 2, 2.0 * y - 1.0
         for j, x in pairs:
-            reg = abs(w[j]) if penalty == "abs" else w[j]
-            delta = eta * ((y - sigmoid(z)) * x - 2.0 * mu * reg)
+            delta = eta / 2 * x * (sign - tanh(half))
+            if mu:
+                delta -= eta * 2.0 * mu * (abs(w[j]) if penalty == "abs" else w[j])
             w[j] += delta
-            z += delta * x
+            half += delta * x / 2
     weights[:] = w
     return weights
 
