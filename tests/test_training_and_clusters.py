@@ -220,6 +220,12 @@ def test_graph_neighbours_and_similar_patients(spark, small, tmp_path):
     assert set(clusters) == set(patients) and {c for c in clusters.values() if c is not None} <= {0, 1, 2}
 
 
+def test_samples_are_parsed_once(spark, small, tmp_path):
+    prediction_jobs.Prepared(spark, small, str(tmp_path / "run"))
+    saved = spark.read.parquet(str(tmp_path / "run" / "samples"))
+    assert dict(saved.dtypes) == {"patient_id": "string", "split": "string", "label": "int", "indices": "array<int>", "values": "array<double>"}
+
+
 def test_model_evaluation_and_saved_scores(spark, small, tmp_path):
     rows = {r.model: r for r in prediction_jobs.mortality_model_eval(spark, small, str(tmp_path / "eval")).collect()}
     for name in ("single", "ensemble"):
