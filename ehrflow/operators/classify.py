@@ -38,11 +38,11 @@ DEFAULT_CHUNK_ROWS = 500_000
 MODEL_ROW = 4096
 
 
-def bag_samples(samples: DataFrame, n_models: int, ratio: float, seed: int = 6505) -> DataFrame:
-    """(model_id, patient_id) for each model m and sample p with u(seed:m:p) < ratio."""
-    exploded = samples.select("patient_id", F.explode(F.sequence(F.lit(0), F.lit(n_models - 1))).alias("model_id"))
+def bag_samples(samples: DataFrame, n_models: int, ratio: float, seed: int = 6505, columns: tuple[str, ...] = ()) -> DataFrame:
+    """(model_id, patient_id) for each model m and sample p with u(seed:m:p) < ratio, and the sample's other ``columns``."""
+    exploded = samples.select("patient_id", *columns, F.explode(F.sequence(F.lit(0), F.lit(n_models - 1))).alias("model_id"))
     u = unit_uniform(F.lit(str(seed)), F.col("model_id"), F.col("patient_id"))
-    return exploded.where(u < ratio).select(F.col("model_id").cast("int"), "patient_id")
+    return exploded.where(u < ratio).select(F.col("model_id").cast("int"), "patient_id", *columns)
 
 
 def write_chunks(samples: DataFrame, path: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> int:

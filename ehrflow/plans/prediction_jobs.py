@@ -15,6 +15,7 @@ from ehrflow.sources.svmlight import parse_lines, read_svmlight
 
 ENSEMBLE_MODELS = 5
 ENSEMBLE_RATIO = 0.4
+SAMPLE_COLUMNS = ("label", "indices", "values")
 
 
 class Prepared:
@@ -50,8 +51,7 @@ def single_model(spark: SparkSession, prep: Prepared) -> DataFrame:
 
 
 def ensemble(spark: SparkSession, prep: Prepared, n_models: int = ENSEMBLE_MODELS, ratio: float = ENSEMBLE_RATIO) -> DataFrame:
-    bags = clf.bag_samples(prep.train, n_models, ratio)
-    rows = prep.train.join(bags, "patient_id")
+    rows = clf.bag_samples(prep.train, n_models, ratio, columns=SAMPLE_COLUMNS)
     weights = clf.train_sgd_models(spark, rows, prep.n_features, f"{prep.out_dir}/chunks_ensemble")
     save_models(weights, f"{prep.out_dir}/model_ensemble")
     return weights
@@ -140,7 +140,7 @@ def score_living(samples: DataFrame, members: DataFrame) -> DataFrame:
 def mortality_risk_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save an ensemble, then score every living patient with what was saved."""
     prep = _prepared(spark, data_dir, "mortality_risk_scores", out_dir)
-    rows = prep.train.join(clf.bag_samples(prep.train, ENSEMBLE_MODELS, ENSEMBLE_RATIO), "patient_id")
+    rows = clf.bag_samples(prep.train, ENSEMBLE_MODELS, ENSEMBLE_RATIO, columns=SAMPLE_COLUMNS)
     weights = clf.train_logistic_regressions(rows, prep.n_features, ENSEMBLE_MODELS)
     members = saved_members(spark, weights, f"{prep.out_dir}/members")
     return write_parquet(score_living(prep.train.unionByName(prep.test), members), f"{prep.out_dir}/risk_scores")

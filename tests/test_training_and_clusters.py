@@ -51,6 +51,12 @@ def test_sharded_training_without_rows(spark):
     assert classify.train_sharded_sgd(spark.createDataFrame([], SAMPLES), 3).tolist() == [0, 0, 0]
 
 
+def test_bags_hold_their_samples(spark, samples):
+    bags = classify.bag_samples(spark.createDataFrame(samples, SAMPLES), 3, 0.4, columns=("label", "indices", "values"))
+    draws = {(m, r[0]): int(hashlib.md5(f"6505:{m}:{r[0]}".encode()).hexdigest()[:8], 16) / 2**32 for m in range(3) for r in samples}
+    assert sorted(map(tuple, bags.collect())) == sorted((m, *r) for m in range(3) for r in samples if draws[m, r[0]] < 0.4)
+
+
 def newton(x, y, mu):
     w = np.zeros(x.shape[1])
     for _ in range(50):
