@@ -31,7 +31,8 @@ class Prepared:
             events(spark, data_dir), outcomes(spark, data_dir), out_dir=f"{out_dir}/dataset" if write_sets else None
         )
         # Parsed before they are written, as every later step reads them again.
-        parsed = write_parquet(parse_lines(ds.samples.select("patient_id", "split", "line")), f"{out_dir}/samples")
+        lines = ds.samples.select("patient_id", "split", "line", F.col("line").alias("_parsed"))
+        parsed = write_parquet(parse_lines(lines, "_parsed"), f"{out_dir}/samples").drop("line")
         # Every dictionary entry occurs in some sample, so the width is the largest index + 1.
         largest = parsed.agg(F.max(F.array_max("indices"))).first()[0]
         self.n_features = 0 if largest is None else largest + 1

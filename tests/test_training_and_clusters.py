@@ -229,7 +229,7 @@ def test_graph_neighbours_and_similar_patients(spark, small, tmp_path):
 def test_samples_are_parsed_once(spark, small, tmp_path):
     prediction_jobs.Prepared(spark, small, str(tmp_path / "run"))
     saved = spark.read.parquet(str(tmp_path / "run" / "samples"))
-    assert dict(saved.dtypes) == {"patient_id": "string", "split": "string", "label": "int", "indices": "array<int>", "values": "array<double>"}
+    assert dict(saved.dtypes) == {"patient_id": "string", "split": "string", "line": "string", "label": "int", "indices": "array<int>", "values": "array<double>"}
 
 
 def test_model_evaluation_and_saved_scores(spark, small, tmp_path):
